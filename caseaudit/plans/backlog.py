@@ -22,9 +22,9 @@ shaped into the nine report columns and sorted.
 Plan shape: ``cases``, ``case_info`` and ``tasks`` are each scanned once and
 shuffled once on ``case_id``; the distinct-key aggregations and the summary
 come out hash-partitioned on the key, so the joins between them need no
-further exchange.  Report rows join the (small) member keys to ``cases`` and
-``case_info`` with semi joins before the pairing join, so the multiplying join
-only sees member cases.
+further exchange.  Report rows semi-join the member keys to ``cases`` before
+the pairing join with ``case_info``, so the multiplying join only sees member
+cases.
 """
 
 from __future__ import annotations
@@ -109,10 +109,13 @@ def project_report(pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def report_pairs(cases: DataFrame, info: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every pairing of a case row and a detail row whose key is in ``keys`` (keys distinct)."""
+    """Every pairing of a case row and a detail row whose key is in ``keys``.
+
+    The keys first cut ``cases`` down with a semi join; the pairing join then
+    takes ``case_info`` as it is, so the key computation is planned once.
+    """
     member_cases = cases.join(keys, KEY, "left_semi")
-    member_info = info.join(keys, KEY, "left_semi")
-    return member_cases.join(member_info, KEY, "inner")
+    return member_cases.join(info, KEY, "inner")
 
 
 def report_rows(cases: DataFrame, info: DataFrame, keys: DataFrame) -> DataFrame:
