@@ -19,12 +19,13 @@ A report's rows are every pairing of a ``cases`` row and a ``case_info`` row
 with a member key -- including rows that fail the rules or are closed --
 shaped into the nine report columns and sorted.
 
-Plan shape: ``cases``, ``case_info`` and ``tasks`` are each scanned once and
-shuffled once on ``case_id``; the distinct-key aggregations and the summary
-come out hash-partitioned on the key, so the joins between them need no
-further exchange.  Report rows semi-join the member keys to ``cases`` before
-the pairing join with ``case_info``, so the multiplying join only sees member
-cases.
+Plan shape: eligibility and every task count come from one aggregation over
+the rule-passing case rows, the open detail rows and the task rows, unioned
+and grouped by ``case_id`` -- one shuffle, with partial aggregation before
+it, so a case holding a large share of all tasks costs one row per input
+partition.  Report rows semi-join the member keys (already hash-partitioned
+on the key) to ``cases`` before the pairing join with ``case_info``, so the
+multiplying join only sees member cases.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from caseaudit.functions.dates import to_day
 from caseaudit.functions.text import trim_spaces
-from caseaudit.operators.relations import SUMMARY_COUNTS, distinct_keys, task_summary
+from caseaudit.operators.relations import SUMMARY_COUNTS
 from caseaudit.operators.rules import DEFAULT_RULES, Rule, apply_rules
 from caseaudit.schemas import KEY, REPORT_COLUMNS
 
@@ -51,10 +52,18 @@ def open_info(info: DataFrame) -> DataFrame:
 
 def eligible_cases(cases: DataFrame, info: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
                    case_sensitive: bool = False) -> DataFrame:
-    """Distinct non-null keys with a rule-passing case row and an open detail row."""
-    passing = distinct_keys(apply_rules(cases, rules, case_sensitive))
-    still_open = distinct_keys(open_info(info))
-    return passing.join(still_open, KEY, "inner")
+    """Distinct non-null keys with a rule-passing case row and an open detail row.
+
+    The passing keys and the open keys are unioned and grouped once, so the
+    test costs one shuffle of (pre-aggregated) keys rather than two plus a join.
+    """
+    passing = apply_rules(cases, rules, case_sensitive).select(KEY, F.lit(True).alias("_passing"))
+    still_open = open_info(info).select(KEY, F.lit(False).alias("_passing"))
+    keyed = passing.unionByName(still_open).where(F.col(KEY).isNotNull())
+    return (keyed.groupBy(KEY)
+            .agg(F.count_if(F.col("_passing")).alias("_p"), F.count_if(~F.col("_passing")).alias("_o"))
+            .where((F.col("_p") > 0) & (F.col("_o") > 0))
+            .select(KEY))
 
 
 def membership_columns() -> dict[str, Column]:
@@ -76,9 +85,47 @@ def case_status(eligible: DataFrame, summary: DataFrame) -> DataFrame:
 
 def backlog_status(cases: DataFrame, info: DataFrame, tasks: DataFrame,
                    rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False) -> DataFrame:
-    """``case_status`` computed from the three tables."""
-    return case_status(eligible_cases(cases, info, rules, case_sensitive),
-                       task_summary(tasks, case_sensitive))
+    """Per eligible key: task counts (0 without tasks) and the three membership flags.
+
+    Planned as **one** aggregation: rule-passing case rows, open detail rows
+    and all task rows are tagged with their source and task properties,
+    unioned, and grouped by key once.  Eligibility (some passing case row and
+    some open detail row) and every task count come out of that single
+    shuffle; partial aggregation collapses each input partition's rows per
+    key before it.  Equal to ``case_status(eligible_cases(...), task_summary(...))``.
+    """
+    tagged = _tagged_rows(cases, info, tasks, rules, case_sensitive)
+    c = F.col
+    per_key = tagged.groupBy(KEY).agg(
+        F.count_if(c("_source") == 0).alias("_passing_rows"),
+        F.count_if(c("_source") == 1).alias("_open_rows"),
+        F.count_if(c("_source") == 2).alias("tasks"),
+        F.count_if(c("_active")).alias("active_tasks"),
+        F.count_if(c("_active") & c("_time_registration")).alias("time_registration_tasks"),
+        F.count_if(c("_undated")).alias("undated_tasks"),
+        F.count_if(c("_unstarted")).alias("unstarted_tasks"),
+        F.count_if(c("_unfinished")).alias("unfinished_tasks"))
+    eligible = per_key.where((c("_passing_rows") > 0) & (c("_open_rows") > 0))
+    return eligible.select(KEY, *SUMMARY_COUNTS).withColumns(membership_columns())
+
+
+def _tagged_rows(cases, info, tasks, rules, case_sensitive) -> DataFrame:
+    from caseaudit.functions.tasks import (
+        is_active, is_time_registration, is_undated, is_unfinished, is_unstarted)
+    no_flag = F.lit(None).cast("boolean")
+    flags = ("_active", "_time_registration", "_undated", "_unstarted", "_unfinished")
+    passing = (apply_rules(cases, rules, case_sensitive).where(F.col(KEY).isNotNull())
+               .select(KEY, F.lit(0).alias("_source"), *[no_flag.alias(f) for f in flags]))
+    still_open = (open_info(info).where(F.col(KEY).isNotNull())
+                  .select(KEY, F.lit(1).alias("_source"), *[no_flag.alias(f) for f in flags]))
+    task_rows = tasks.where(F.col(KEY).isNotNull()).select(
+        KEY, F.lit(2).alias("_source"),
+        is_active(F.col("status"), case_sensitive).alias("_active"),
+        F.coalesce(is_time_registration(F.col("title"), case_sensitive), F.lit(False)).alias("_time_registration"),
+        is_undated().alias("_undated"),
+        is_unstarted().alias("_unstarted"),
+        is_unfinished().alias("_unfinished"))
+    return passing.unionByName(still_open).unionByName(task_rows)
 
 
 def report_keys(status: DataFrame, report: str) -> DataFrame:
