@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from caseaudit.functions.dates import run_date_label
 from caseaudit.operators.rules import DEFAULT_RULES, Rule, excluded_rows
 from caseaudit.plans.backlog import (
-    MEMBERSHIP_FLAGS, REPORTS, backlog_status, project_report, report_pairs, sort_report)
+    MEMBERSHIP_FLAGS, REPORTS, backlog_status, project_report, sort_report)
 from caseaudit.schemas import KEY, REPORT_COLUMNS
 from caseaudit.session import shared_dir
 from caseaudit.sources.snapshots import complete_run_dates, snapshot_path, write_snapshot
@@ -37,7 +37,9 @@ def all_report_rows(cases: DataFrame, info: DataFrame, tasks: DataFrame,
     for flag in MEMBERSHIP_FLAGS:
         any_report = any_report | F.col(flag)
     members = status.where(any_report).select(KEY, *MEMBERSHIP_FLAGS)
-    pairs = report_pairs(cases, info, members.select(KEY)).join(members, KEY)
+    # One row per member key, so joining cases to it keeps each case row once
+    # and attaches the flags; the status is planned and computed only once.
+    pairs = cases.join(members, KEY, "inner").join(info, KEY, "inner")
     return project_report(pairs, carry=MEMBERSHIP_FLAGS)
 
 
