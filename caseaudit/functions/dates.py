@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +67,24 @@ def run_date_text(run_date: _dt.date | str | None = None) -> Column:
     return F.date_format(day, RUN_DATE_FORMAT)
 
 
-def run_date_label(run_date: _dt.date | str | None = None) -> str:
-    """The run date as yyyyMMdd text on the driver, for naming snapshot folders."""
+def session_today(spark) -> _dt.date:
+    """Today's date in the session time zone (``spark.sql.session.timeZone``)."""
+    zone = spark.conf.get("spark.sql.session.timeZone", None)
+    try:
+        return _dt.datetime.now(ZoneInfo(zone)).date() if zone else _dt.date.today()
+    except (ZoneInfoNotFoundError, ValueError):
+        return _dt.date.today()
+
+
+def run_date_label(run_date: _dt.date | str | None = None, spark=None) -> str:
+    """The run date as yyyyMMdd text on the driver, for naming snapshot folders.
+
+    Without a run date it is today, in the session time zone when a session
+    is given, so folder names agree with ``stamp_run_date``.
+    """
     if run_date is None:
-        return _dt.date.today().strftime("%Y%m%d")
+        today = session_today(spark) if spark is not None else _dt.date.today()
+        return today.strftime("%Y%m%d")
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date) if "-" in run_date else \
             _dt.datetime.strptime(run_date, "%Y%m%d").date()

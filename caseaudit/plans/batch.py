@@ -56,7 +56,7 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
     rules drop are saved beside the reports, with their reasons.
     """
     shared_dir(spark)  # makes sure the checkpoint folder is set
-    label = run_date_label(run_date)
+    label = run_date_label(run_date, spark)
     rows = all_report_rows(cases, info, tasks, rules, case_sensitive).checkpoint(eager=True)
     counts = []
     for report in reports:
@@ -71,7 +71,7 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
 def snapshot_counts(spark: SparkSession, root: str, run_date=None,
                     reports: Sequence[str] = REPORTS) -> DataFrame:
     """Rows read back from each report's complete snapshot of ``run_date`` (0 when there is none)."""
-    label = run_date_label(run_date)
+    label = run_date_label(run_date, spark)
     counts = []
     for report in reports:
         complete = label in complete_run_dates(spark, root, report)

@@ -33,14 +33,14 @@ _CSV_OPTIONS = {
 }
 
 
-def snapshot_path(root: str, report: str, run_date=None) -> str:
-    return f"{root.rstrip('/')}/{report}/run_date={run_date_label(run_date)}"
+def snapshot_path(root: str, report: str, run_date=None, spark=None) -> str:
+    return f"{root.rstrip('/')}/{report}/run_date={run_date_label(run_date, spark)}"
 
 
 def write_snapshot(df: DataFrame, root: str, report: str, run_date=None,
                    fmt: str = "parquet") -> str:
     """Save ``df`` as the ``report`` snapshot of ``run_date``, replacing a same-day one."""
-    path = snapshot_path(root, report, run_date)
+    path = snapshot_path(root, report, run_date, df.sparkSession)
     writer = df.write.mode("overwrite")
     if fmt == "parquet":
         writer.parquet(path)
@@ -70,7 +70,7 @@ def read_snapshots(spark: SparkSession, root: str, report: str, run_date=None,
     """
     dates = complete_run_dates(spark, root, report)
     if run_date is not None:
-        wanted = run_date_label(run_date)
+        wanted = run_date_label(run_date, spark)
         dates = [d for d in dates if d == wanted]
     full = T.StructType(list(schema.fields) + [T.StructField("run_date", T.StringType())])
     if not dates:

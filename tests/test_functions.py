@@ -143,3 +143,14 @@ def test_sort_breaks_ties_on_later_columns(spark):
             ("S-1", None, None, None, "z", None, None, None, None)]
     got = [(r["case_date"], r["address"]) for r in sort_report(spark.createDataFrame(rows, REPORT)).collect()]
     assert got == [(None, "z"), (dt.date(2024, 3, 5), "a"), (dt.date(2024, 3, 5), "c"), (dt.date(2024, 3, 6), "b")]
+
+
+def test_default_run_date_follows_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            stamped = D.stamp_run_date(spark.range(1)).first()["run_date"]
+            assert D.run_date_label(None, spark) == stamped
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
