@@ -290,3 +290,33 @@ def backlog_by_case_type(info: DataFrame, status: DataFrame) -> DataFrame:
     """
     owners = open_info(info).select(trim_spaces(F.col("case_type")).alias("case_type"), KEY)
     return _group_counts(owners, "case_type", status)
+
+
+def stalled_case_age(eligible: DataFrame, cases: DataFrame, tasks: DataFrame, run_date=None) -> DataFrame:
+    """How long each eligible case has been quiet, as of ``run_date`` (today by default).
+
+    ``last_activity`` is the latest task start or finish on or before the run
+    date (planned starts and deadlines after it do not count); ``quiet_since``
+    falls back to the earliest registration date of the case when no task
+    has any activity yet; ``quiet_days`` counts whole days from that moment's
+    date to the run date.  Each table is aggregated once per key, and the
+    per-key results join without a further exchange.
+    """
+    if run_date is None:
+        day = F.current_date()
+    elif isinstance(run_date, str):
+        day = F.to_date(F.lit(run_date), "yyyyMMdd" if "-" not in run_date else "yyyy-MM-dd")
+    else:
+        day = F.lit(run_date)
+    cutoff = F.date_add(day, 1).cast("timestamp_ntz")
+    c = F.col
+    moments = F.greatest(F.when(c("finished_date") < cutoff, c("finished_date")),
+                         F.when(c("start_date") < cutoff, c("start_date")))
+    activity = (tasks.where(c(KEY).isNotNull()).groupBy(KEY)
+                .agg(F.max(moments).alias("last_activity")))
+    registered = (cases.where(c(KEY).isNotNull()).groupBy(KEY)
+                  .agg(F.min("case_date").alias("registered")))
+    quiet_since = F.coalesce(c("last_activity"), c("registered"))
+    return (eligible.join(activity, KEY, "left").join(registered, KEY, "left")
+            .select(KEY, "last_activity", quiet_since.alias("quiet_since"),
+                    F.datediff(day, quiet_since.cast("date")).alias("quiet_days")))
