@@ -442,4 +442,4 @@ def stream_time_registration_only(spark: SparkSession, tables_dir: str,
 def stalled_case_age(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Per eligible case: latest task activity and days quiet as of the run date (today by default)."""
     cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
-    return B.stalled_case_age(B.eligible_cases(cases, info), cases, tasks, run_date)
+    return B.stalled_case_age(cases, info, tasks, run_date)

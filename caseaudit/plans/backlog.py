@@ -40,7 +40,7 @@ from caseaudit.functions.tasks import (
     is_active, is_time_registration, is_undated, is_unfinished, is_unstarted)
 from caseaudit.functions.text import trim_spaces
 from caseaudit.operators.relations import SUMMARY_COUNTS
-from caseaudit.operators.rules import DEFAULT_RULES, Rule, apply_rules
+from caseaudit.operators.rules import DEFAULT_RULES, Rule, apply_rules, passes
 from caseaudit.schemas import KEY, REPORT_COLUMNS
 
 REPORTS = ("time_registration_only", "idle_or_deadline_only", "open_without_start")
@@ -292,15 +292,17 @@ def backlog_by_case_type(info: DataFrame, status: DataFrame) -> DataFrame:
     return _group_counts(owners, "case_type", status)
 
 
-def stalled_case_age(eligible: DataFrame, cases: DataFrame, tasks: DataFrame, run_date=None) -> DataFrame:
+def stalled_case_age(cases: DataFrame, info: DataFrame, tasks: DataFrame, run_date=None,
+                     rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False) -> DataFrame:
     """How long each eligible case has been quiet, as of ``run_date`` (today by default).
 
     ``last_activity`` is the latest task start or finish on or before the run
     date (planned starts and deadlines after it do not count); ``quiet_since``
-    falls back to the earliest registration date of the case when no task
-    has any activity yet; ``quiet_days`` counts whole days from that moment's
-    date to the run date.  Each table is aggregated once per key, and the
-    per-key results join without a further exchange.
+    falls back to the earliest registration date among the case's rows when
+    no task has any activity yet; ``quiet_days`` counts whole days from that
+    moment's date to the run date.  Like ``backlog_status`` it is one
+    aggregation: case rows (flagged when they pass the rules), open detail
+    rows and task moments are unioned and grouped by key once.
     """
     if run_date is None:
         day = F.current_date()
@@ -310,13 +312,21 @@ def stalled_case_age(eligible: DataFrame, cases: DataFrame, tasks: DataFrame, ru
         day = F.lit(run_date)
     cutoff = F.date_add(day, 1).cast("timestamp_ntz")
     c = F.col
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    passing = F.coalesce(passes(rules, case_sensitive), F.lit(False))
+    case_rows = cases.select(KEY, passing.alias("_passing"), F.lit(False).alias("_open"),
+                             c("case_date").alias("_registered"), none_ts.alias("_moment"))
+    open_rows = open_info(info).select(KEY, F.lit(False).alias("_passing"), F.lit(True).alias("_open"),
+                                       none_ts.alias("_registered"), none_ts.alias("_moment"))
     moments = F.greatest(F.when(c("finished_date") < cutoff, c("finished_date")),
                          F.when(c("start_date") < cutoff, c("start_date")))
-    activity = (tasks.where(c(KEY).isNotNull()).groupBy(KEY)
-                .agg(F.max(moments).alias("last_activity")))
-    registered = (cases.where(c(KEY).isNotNull()).groupBy(KEY)
-                  .agg(F.min("case_date").alias("registered")))
-    quiet_since = F.coalesce(c("last_activity"), c("registered"))
-    return (eligible.join(activity, KEY, "left").join(registered, KEY, "left")
+    task_rows = tasks.select(KEY, F.lit(False).alias("_passing"), F.lit(False).alias("_open"),
+                             none_ts.alias("_registered"), moments.alias("_moment"))
+    per_key = (case_rows.unionByName(open_rows).unionByName(task_rows).where(c(KEY).isNotNull())
+               .groupBy(KEY)
+               .agg(F.count_if(c("_passing")).alias("_p"), F.count_if(c("_open")).alias("_o"),
+                    F.max("_moment").alias("last_activity"), F.min("_registered").alias("_registered")))
+    quiet_since = F.coalesce(c("last_activity"), c("_registered"))
+    return (per_key.where((c("_p") > 0) & (c("_o") > 0))
             .select(KEY, "last_activity", quiet_since.alias("quiet_since"),
                     F.datediff(day, quiet_since.cast("date")).alias("quiet_days")))

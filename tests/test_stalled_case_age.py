@@ -5,6 +5,8 @@ import datetime as dt
 import duckdb
 
 from caseaudit import jobs
+from caseaudit.plans.backlog import stalled_case_age
+from caseaudit.schemas import CASE_INFO, CASES, TASKS
 from tests.conftest import bag
 
 RUN = dt.date(2024, 6, 30)
@@ -48,13 +50,13 @@ def test_stalled_case_age_matches_brute_force(spark, data_root):
 
 
 def test_future_activity_does_not_count(spark):
-    from caseaudit.plans.backlog import stalled_case_age
-    from caseaudit.schemas import CASES, TASKS
-    cases = spark.createDataFrame([("1", "S-1", dt.datetime(2020, 1, 1), "t", "s", "w")], CASES)
+    cases = spark.createDataFrame([("1", "S-1", dt.datetime(2020, 1, 1), "t", "s", "w"),
+                                   ("1", "S-1", dt.datetime(2019, 1, 1), "t", "Afsluttet", "w")], CASES)
+    info = spark.createDataFrame([("1", None, None, "a", "Byg")], CASE_INFO)
     tasks = spark.createDataFrame([
         ("1", "Igang", "x", None, dt.datetime(2030, 1, 1), dt.datetime(2031, 1, 1)),
         ("1", "Igang", "x", dt.datetime(2024, 6, 30, 23, 0), None, None)], TASKS)
-    row = stalled_case_age(cases.select("case_id"), cases, tasks, RUN).first()
+    row = stalled_case_age(cases, info, tasks, RUN).first()
     assert row["last_activity"] == dt.datetime(2024, 6, 30, 23, 0) and row["quiet_days"] == 0
-    row = stalled_case_age(cases.select("case_id"), cases, tasks.limit(0), RUN).first()
-    assert row["last_activity"] is None and row["quiet_since"] == dt.datetime(2020, 1, 1)
+    row = stalled_case_age(cases, info, tasks.limit(0), RUN).first()
+    assert row["last_activity"] is None and row["quiet_since"] == dt.datetime(2019, 1, 1)
