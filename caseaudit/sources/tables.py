@@ -9,6 +9,7 @@ columns reach the scan (column pruning) and filters on them push down.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 from collections.abc import Mapping
 
@@ -91,6 +92,33 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType, *
     return conform(df, schema, table)
 
 
+def date_slices(column: str, start: str, end: str, slices: int) -> list[str]:
+    """Predicates that split a table into ``slices`` ranges of a date or timestamp column.
+
+    For tables keyed by a UUID, which has no order to range over, slice by a
+    date instead.  The ranges are half-open and equally wide between ``start``
+    and ``end`` (ISO dates); the first also takes everything before ``start``
+    and NULLs, the last everything from its lower bound on, so together the
+    predicates cover every row exactly once.  Pass them as ``predicates`` to
+    ``read_jdbc``.
+    """
+    if slices < 1:
+        raise ValueError("slices must be at least 1")
+    first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    if last <= first:
+        raise ValueError("end must be after start")
+    step = (last - first) / slices
+    bounds = [first + step * i for i in range(1, slices)]
+    literal = [f"'{b.isoformat()}'" for b in bounds]
+    if not literal:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    out = [f"{column} < {literal[0]} OR {column} IS NULL"]
+    for lo, hi in zip(literal, literal[1:]):
+        out.append(f"{column} >= {lo} AND {column} < {hi}")
+    out.append(f"{column} >= {literal[-1]}")
+    return out
+
+
 def read_case_tables(spark: SparkSession, tables_dir: str,
                      names=("cases", "case_info", "tasks")) -> dict[str, DataFrame]:
     """Read the named case tables from ``<tables_dir>/<name>.parquet`` with their declared schemas."""

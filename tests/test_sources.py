@@ -122,3 +122,19 @@ def test_sql_file_failures(spark, out_dir):
     with pytest.raises(Exception):
         run_sql_file(spark, f"{out_dir}/missing.sql", {})
     assert packaged_query("time_registration_only").endswith(".sql")
+
+
+def test_date_slices_cover_every_row_once(spark):
+    from caseaudit.sources.tables import date_slices
+    days = [None, dt.datetime(1900, 1, 1), dt.datetime(2015, 1, 1), dt.datetime(2019, 6, 30, 23, 59, 59),
+            dt.datetime(2019, 7, 1), dt.datetime(2024, 12, 31), dt.datetime(2031, 1, 1)]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, case_date timestamp_ntz")
+    for n in (1, 2, 7):
+        predicates = date_slices("case_date", "2015-01-01", "2025-01-01", n)
+        assert len(predicates) == n
+        seen = []
+        for p in predicates:
+            seen += [r["id"] for r in df.where(p).collect()]
+        assert sorted(seen) == list(range(len(days)))
+    with pytest.raises(ValueError):
+        date_slices("case_date", "2025-01-01", "2015-01-01", 3)
