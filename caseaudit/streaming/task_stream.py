@@ -8,7 +8,8 @@ and ``foreachBatch`` writes them to ``<sink>/batch_id=<n>``, overwriting that
 folder, so a batch replayed after a restart rewrites the same output: the
 checkpoint makes source offsets and state exactly-once, and the sink is
 idempotent.  The current summary is, per key, the row of the latest complete
-batch.  Counts are pre-aggregated within each micro-batch before the state
+batch; ``compact_task_summary`` writes it down now and then, so readers of a
+long-running stream read one compaction plus the batches after it.  Counts are pre-aggregated within each micro-batch before the state
 update, so a case holding a tenth of all tasks adds one row per batch.
 
 The flagship report is derived on read: the eligible keys (cases and
@@ -37,6 +38,7 @@ from caseaudit.schemas import KEY, TASKS
 from caseaudit.sources.files import complete_subfolders
 
 _BATCH = "batch_id"
+_COMPACTED = "_compacted"
 
 
 def read_task_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -75,14 +77,53 @@ def start_task_summary(task_stream: DataFrame, sink: str, checkpoint: str,
 
 
 def current_task_summary(spark: SparkSession, sink: str) -> DataFrame:
-    """The summary as of the latest complete micro-batch: one row per key with its counts."""
-    batches = _complete_batches(spark, sink)
-    schema = f"{KEY} STRING, " + ", ".join(f"{c} BIGINT" for c in SUMMARY_COUNTS)
+    """The summary as of the latest complete micro-batch: one row per key with its counts.
+
+    Reads the latest complete compaction (see ``compact_task_summary``), if
+    any, and the complete batches after it, and keeps per key the row of the
+    latest batch.  Batch rows carry running totals, so a row seen both in a
+    compaction and in a later batch resolves to the same counts.
+    """
+    return _summary(spark, sink.rstrip("/"))
+
+
+def compact_task_summary(spark: SparkSession, sink: str) -> int | None:
+    """Write the current summary once, so later reads skip the batches it covers.
+
+    The compaction goes to ``<sink>/_compacted/upto=<n>``, ``n`` being the
+    latest complete batch; it may run while the stream runs.  Batch folders
+    are left in place.  Returns ``n``, or None when there is nothing to compact.
+    """
+    base = sink.rstrip("/")
+    batches = _complete_batches(spark, base)
     if not batches:
+        return None
+    upto = batches[-1]
+    prior = _latest_compaction(spark, base)
+    if prior is not None and prior >= upto:
+        return prior
+    _summary(spark, base, upto).write.mode("overwrite").parquet(f"{base}/{_COMPACTED}/upto={upto}")
+    return upto
+
+
+def _summary(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
+    schema = f"{KEY} STRING, " + ", ".join(f"{c} BIGINT" for c in SUMMARY_COUNTS)
+    compacted = _latest_compaction(spark, base)
+    if upto is not None and compacted is not None and compacted > upto:
+        compacted = None
+    batches = [b for b in _complete_batches(spark, base)
+               if (compacted is None or b > compacted) and (upto is None or b <= upto)]
+    parts = []
+    if compacted is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{base}/{_COMPACTED}/upto={compacted}")
+                     .withColumn(_BATCH, F.lit(compacted).cast("bigint")))
+    if batches:
+        paths = [f"{base}/{_BATCH}={b}" for b in batches]
+        parts.append(spark.read.option("basePath", base)
+                     .schema(f"{schema}, {_BATCH} BIGINT").parquet(*paths))
+    if not parts:
         return spark.createDataFrame([], schema)
-    base = sink.rstrip("/")
-    paths = [f"{base}/{_BATCH}={b}" for b in batches]
-    rows = spark.read.option("basePath", base).schema(f"{schema}, {_BATCH} BIGINT").parquet(*paths)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = rows.groupBy(KEY).agg(
         F.max_by(F.struct(*SUMMARY_COUNTS), F.col(_BATCH)).alias("s"))
     return latest.select(KEY, *[F.col(f"s.{c}").alias(c) for c in SUMMARY_COUNTS])
@@ -99,3 +140,8 @@ def current_time_registration_only(spark: SparkSession, cases: DataFrame, info:
 
 def _complete_batches(spark: SparkSession, sink: str) -> list[int]:
     return sorted(int(b) for b in complete_subfolders(spark, sink, _BATCH))
+
+
+def _latest_compaction(spark: SparkSession, sink: str) -> int | None:
+    done = sorted(int(b) for b in complete_subfolders(spark, f"{sink}/{_COMPACTED}", "upto"))
+    return done[-1] if done else None

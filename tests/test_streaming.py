@@ -76,3 +76,23 @@ def test_stream_report_equals_batch_report(spark, tables, out_dir):
                          sink, ckpt).awaitTermination()
     got = S.current_time_registration_only(spark, cases, info, sink).collect()
     assert got == time_registration_only(cases, info, tasks).collect()
+
+
+def test_compaction_keeps_the_summary(spark, tables, out_dir):
+    tasks = tables["tasks"]
+    incoming = f"{out_dir}/incoming"
+    staged = _write_parts(tasks, f"{out_dir}/staged", 4, seed=3)
+    sink, ckpt = f"{out_dir}/sink", f"{out_dir}/ckpt"
+    for n, path in enumerate(staged[:2]):
+        spark.read.schema(TASKS).parquet(path).write.parquet(f"{incoming}/f{n}")
+    S.start_task_summary(S.read_task_stream(spark, incoming + "/*", max_files_per_trigger=1),
+                         sink, ckpt).awaitTermination()
+    upto = S.compact_task_summary(spark, sink)
+    assert upto is not None and S.compact_task_summary(spark, sink) == upto
+    for n, path in enumerate(staged[2:], start=2):
+        spark.read.schema(TASKS).parquet(path).write.parquet(f"{incoming}/f{n}")
+    S.start_task_summary(S.read_task_stream(spark, incoming + "/*", max_files_per_trigger=1),
+                         sink, ckpt).awaitTermination()
+    assert bag(S.current_task_summary(spark, sink).collect()) == bag(task_summary(tasks).collect())
+    assert S.compact_task_summary(spark, sink) > upto
+    assert bag(S.current_task_summary(spark, sink).collect()) == bag(task_summary(tasks).collect())
