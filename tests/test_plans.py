@@ -36,3 +36,43 @@ def test_flagship_scans_tasks_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("tasks.parquet") == 1
+
+
+def test_hot_key_join_is_split(spark):
+    """A case holding a third of all task rows: the join is split by adaptive execution, results exact."""
+    from pyspark.sql import functions as F
+    from caseaudit.operators.relations import join_case_tasks, left_join_undated
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 30000
+        tasks = spark.range(n).select(
+            F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 997).cast("string")).alias("case_id"),
+            F.lit("Igang").alias("status"), F.lit("Tidsregistrering").alias("title"),
+            F.lit(None).cast("timestamp_ntz").alias("finished_date"),
+            F.lit(None).cast("timestamp_ntz").alias("due_date"),
+            F.lit(None).cast("timestamp_ntz").alias("start_date"))
+        keys = spark.range(997).select(F.col("id").cast("string").alias("case_id"))
+        cases = keys.unionByName(spark.createDataFrame([("HOT",)], "case_id string")).select(
+            "case_id", F.lit("S-1").alias("case_no"), F.lit(None).cast("timestamp_ntz").alias("case_date"),
+            F.lit("t").alias("title"), F.lit("s").alias("state"), F.lit("w").alias("worker"))
+        for df in (join_case_tasks(cases, tasks), left_join_undated(cases, tasks)):
+            assert len(df.collect()) == n
+            final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "skew=true" in final, final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
