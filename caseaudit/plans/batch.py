@@ -3,10 +3,13 @@
 The batch reads ``cases``, ``case_info`` and ``tasks`` once and materialises
 the rows of every report together -- one row per pairing of a case row and a
 detail row whose key is in any report, with the three membership flags --
-as a reliable checkpoint in the cluster's shared folder.  Each report is then
-a filter of that one result, sorted and written to its own dated snapshot,
-so all reports agree even if the source tables change during the run, and
-a lost executor recomputes from the checkpoint rather than from the source.
+as a staging table in the cluster's shared folder (``spark.checkpoint.dir``).
+Each report is then a filter of that one table, sorted and written to its
+own dated snapshot, so all reports agree even if the source tables change
+during the run, and a lost executor re-reads the staged table rather than
+recomputing from the source.  Writing the table costs one computation of
+the plan (a reliable RDD checkpoint would compute it twice); the staging
+folder, made by the run, is removed once the snapshots are written.
 Report rows leave the cluster only through the snapshots; the batch returns
 one row per report with its row count, read from the written snapshot.
 """
@@ -23,7 +26,8 @@ from caseaudit.operators.rules import DEFAULT_RULES, Rule, excluded_rows
 from caseaudit.plans.backlog import (
     MEMBERSHIP_FLAGS, REPORTS, backlog_status, project_report, sort_report)
 from caseaudit.schemas import KEY, REPORT_COLUMNS
-from caseaudit.session import shared_dir
+from caseaudit.session import scratch_path
+from caseaudit.sources.files import remove_own_folder
 from caseaudit.sources.snapshots import complete_run_dates, snapshot_path, write_snapshot
 
 QUARANTINE = "excluded_cases"
@@ -55,9 +59,10 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
     other run dates are untouched.  With ``quarantine`` the case rows the
     rules drop are saved beside the reports, with their reasons.
     """
-    shared_dir(spark)  # makes sure the checkpoint folder is set
     label = run_date_label(run_date, spark)
-    rows = all_report_rows(cases, info, tasks, rules, case_sensitive).checkpoint(eager=True)
+    staging = scratch_path(spark, "caseaudit-batch")
+    all_report_rows(cases, info, tasks, rules, case_sensitive).write.parquet(staging)
+    rows = spark.read.parquet(staging)
     counts = []
     for report in reports:
         shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS))
@@ -65,6 +70,7 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
         counts.append((report, label, spark.read.parquet(path).count()))
     if quarantine:
         write_snapshot(excluded_rows(cases, rules, case_sensitive), root, QUARANTINE, label)
+    remove_own_folder(spark, staging)
     return spark.createDataFrame(counts, "report STRING, run_date STRING, rows BIGINT")
 
 

@@ -26,3 +26,11 @@ def complete_subfolders(spark: SparkSession, base: str, prefix: str) -> list[str
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
                 out.append(name.split("=", 1)[1])
     return sorted(out)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (a staging table); never pass other paths."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(conf).delete(target, True)
