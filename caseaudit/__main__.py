@@ -1,7 +1,7 @@
 """Command line: run the report batch over a folder of Parquet tables.
 
     python -m caseaudit --tables /data/extract --out /shared/reports [--run-date 2024-03-05]
-                        [--quarantine] [--case-sensitive]
+                        [--quarantine] [--case-sensitive] [--shuffle-partitions auto|N]
 
 Prints one line per report with its row count.  On a cluster, submit this
 module with spark-submit; the session's settings (shuffle partitions,
@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from caseaudit.plans.batch import run_reports
+from caseaudit.session import input_bytes, shuffle_partitions_for
 from caseaudit.sources.tables import read_case_tables
 
 
@@ -25,8 +26,17 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date", default=None, help="run date, yyyy-MM-dd or yyyyMMdd; default today")
     parser.add_argument("--quarantine", action="store_true", help="also save the excluded case rows")
     parser.add_argument("--case-sensitive", action="store_true", help="compare text with letter case")
+    parser.add_argument("--shuffle-partitions", default="auto",
+                        help="shuffle partitions, or 'auto' to size them from the input (default)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("caseaudit").getOrCreate()
+    if args.shuffle_partitions == "auto":
+        base = args.tables.rstrip("/")
+        size = input_bytes(spark, [f"{base}/{n}.parquet" for n in ("cases", "case_info", "tasks")])
+        partitions = shuffle_partitions_for(size)
+    else:
+        partitions = int(args.shuffle_partitions)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     t = read_case_tables(spark, args.tables)
     counts = run_reports(spark, t["cases"], t["case_info"], t["tasks"], args.out, args.run_date,
                          case_sensitive=args.case_sensitive, quarantine=args.quarantine)

@@ -52,3 +52,25 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "cas
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files under ``paths`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return int(total)
+
+
+def shuffle_partitions_for(total_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           floor: int = 8, cap: int = 200_000) -> int:
+    """A shuffle partition count that keeps each partition near ``target_bytes`` of input.
+
+    Adaptive execution then coalesces partitions that turn out small, so
+    erring high is cheap while erring low spills.
+    """
+    wanted = -(-int(total_bytes) // int(target_bytes))
+    return max(floor, min(cap, wanted))

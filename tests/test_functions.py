@@ -154,3 +154,12 @@ def test_default_run_date_follows_session_time_zone(spark):
             assert D.run_date_label(None, spark) == stamped
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_root):
+    from caseaudit.session import input_bytes, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(10 * 2**40) == 40960
+    assert shuffle_partitions_for(10**18) == 200_000
+    size = input_bytes(spark, [f"{data_root}/sf0.001/tasks.parquet"])
+    assert size > 0
