@@ -1,7 +1,7 @@
 """Command line: run the report batch over a folder of Parquet tables.
 
     python -m caseaudit --tables /data/extract --out /shared/reports [--run-date 2024-03-05]
-                        [--quarantine] [--case-sensitive] [--shuffle-partitions auto|N]
+                        [--quarantine] [--csv] [--case-sensitive] [--shuffle-partitions auto|N]
 
 Prints one line per report with its row count.  On a cluster, submit this
 module with spark-submit; the session's settings (shuffle partitions,
@@ -14,8 +14,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from caseaudit.plans.backlog import DANISH_HEADINGS
 from caseaudit.plans.batch import run_reports
 from caseaudit.session import input_bytes, shuffle_partitions_for
+from caseaudit.sources.snapshots import read_snapshots, write_csv_snapshot
 from caseaudit.sources.tables import read_case_tables
 
 
@@ -26,6 +28,8 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date", default=None, help="run date, yyyy-MM-dd or yyyyMMdd; default today")
     parser.add_argument("--quarantine", action="store_true", help="also save the excluded case rows")
     parser.add_argument("--case-sensitive", action="store_true", help="compare text with letter case")
+    parser.add_argument("--csv", action="store_true",
+                        help="also save each report as UTF-8 text under <out>/text, with Danish headings")
     parser.add_argument("--shuffle-partitions", default="auto",
                         help="shuffle partitions, or 'auto' to size them from the input (default)")
     args = parser.parse_args(argv)
@@ -40,7 +44,13 @@ def main(argv=None) -> None:
     t = read_case_tables(spark, args.tables)
     counts = run_reports(spark, t["cases"], t["case_info"], t["tasks"], args.out, args.run_date,
                          case_sensitive=args.case_sensitive, quarantine=args.quarantine)
-    for row in counts.collect():
+    rows = counts.collect()
+    if args.csv:
+        for row in rows:
+            report = read_snapshots(spark, args.out, row["report"], row["run_date"]).drop("run_date")
+            write_csv_snapshot(report, f"{args.out.rstrip('/')}/text", row["report"], row["run_date"],
+                               headings=DANISH_HEADINGS)
+    for row in rows:
         print(f"{row['report']}\t{row['run_date']}\t{row['rows']}")
 
 

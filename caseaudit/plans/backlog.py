@@ -155,6 +155,25 @@ def project_report(pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+# The report's column headings as the case workers know them (Danish), by column.
+DANISH_HEADINGS = {
+    "case_no": "Sagsnummer",
+    "case_date": "Sagsdato",
+    "decision_date": "Afgørelsesdato",
+    "closed_date": "Afslutningsdato",
+    "address": "Sagsadresse",
+    "title": "Sagsoverskrift",
+    "case_type": "Sagsart",
+    "worker": "Sagsbehandler",
+    "state": "Tilstand",
+}
+
+
+def with_headings(report: DataFrame, headings: dict[str, str] = DANISH_HEADINGS) -> DataFrame:
+    """Rename report columns to display headings; columns without a heading keep their name."""
+    return report.withColumnsRenamed({c: h for c, h in headings.items() if c in report.columns})
+
+
 def report_pairs(cases: DataFrame, info: DataFrame, keys: DataFrame) -> DataFrame:
     """Every pairing of a case row and a detail row whose key is in ``keys``.
 

@@ -51,8 +51,15 @@ def write_snapshot(df: DataFrame, root: str, report: str, run_date=None,
     return path
 
 
-def write_csv_snapshot(df: DataFrame, root: str, report: str, run_date=None) -> str:
-    """Save a report as UTF-8 text with a header line and dd-MM-yyyy dates."""
+def write_csv_snapshot(df: DataFrame, root: str, report: str, run_date=None,
+                       headings: dict[str, str] | None = None) -> str:
+    """Save a report as UTF-8 text with a header line and dd-MM-yyyy dates.
+
+    ``headings`` renames columns in the header line, such as the Danish
+    report headings.
+    """
+    if headings:
+        df = df.withColumnsRenamed({c: h for c, h in headings.items() if c in df.columns})
     return write_snapshot(df, root, report, run_date, fmt="csv")
 
 

@@ -138,3 +138,14 @@ def test_date_slices_cover_every_row_once(spark):
         assert sorted(seen) == list(range(len(days)))
     with pytest.raises(ValueError):
         date_slices("case_date", "2025-01-01", "2015-01-01", 3)
+
+
+def test_csv_snapshot_with_danish_headings(spark, out_dir):
+    from caseaudit.plans.backlog import DANISH_HEADINGS
+    SN.write_csv_snapshot(_report_rows(spark, 2), out_dir, "r", "20240305", headings=DANISH_HEADINGS)
+    folder = f"{out_dir}/r/run_date=20240305"
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(f"{folder}/{files[0]}", encoding="utf-8") as fh:
+        header = fh.readline().strip()
+    assert header == ",".join(f'"{h}"' for h in DANISH_HEADINGS.values())
+    assert SN.read_csv_snapshot(spark, out_dir, "r", "20240305").count() == 2
