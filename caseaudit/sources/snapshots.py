@@ -99,3 +99,20 @@ def read_csv_snapshot(spark: SparkSession, root: str, report: str, run_date=None
     """Read a text snapshot back as text columns, without type inference."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return read_snapshots(spark, root, report, run_date, schema=schema, fmt="csv").drop("run_date")
+
+
+def report_changes(spark: SparkSession, root: str, report: str, before, after,
+                   schema: T.StructType = REPORT) -> DataFrame:
+    """Rows that entered or left a report between two complete snapshots.
+
+    ``change`` is ``entered`` for rows of the ``after`` snapshot beyond those
+    of ``before`` and ``left`` for the reverse, compared as multisets of
+    whole rows (a repeated row that lost one copy left once).  A run date
+    without a complete snapshot counts as an empty report.  Each side is one
+    distributed set difference: a shuffle on all columns, no collection.
+    """
+    old = read_snapshots(spark, root, report, before, schema).drop("run_date")
+    new = read_snapshots(spark, root, report, after, schema).drop("run_date")
+    entered = new.exceptAll(old).withColumn("change", F.lit("entered"))
+    left = old.exceptAll(new).withColumn("change", F.lit("left"))
+    return entered.unionByName(left).select("change", *schema.fieldNames())

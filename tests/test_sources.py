@@ -149,3 +149,15 @@ def test_csv_snapshot_with_danish_headings(spark, out_dir):
         header = fh.readline().strip()
     assert header == ",".join(f'"{h}"' for h in DANISH_HEADINGS.values())
     assert SN.read_csv_snapshot(spark, out_dir, "r", "20240305").count() == 2
+
+
+def test_report_changes_are_multiset_differences(spark, out_dir):
+    rows = _report_rows(spark, 4)
+    before = rows.unionByName(rows.limit(1))
+    after = rows.where("case_no <> 'S-3'").unionByName(_report_rows(spark, 1, prefix="N"))
+    SN.write_snapshot(before, out_dir, "r", "20240301")
+    SN.write_snapshot(after, out_dir, "r", "20240302")
+    got = sorted((r["change"], r["case_no"]) for r in SN.report_changes(spark, out_dir, "r", "20240301", "20240302").collect())
+    assert got == [("entered", "N-0"), ("left", "S-0"), ("left", "S-3")]
+    none_before = SN.report_changes(spark, out_dir, "r", "20240229", "20240302")
+    assert none_before.where("change = 'entered'").count() == after.count()
