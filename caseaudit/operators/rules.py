@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.functions.text import contains_any, equals_any, starts_with_any
+from caseaudit.functions.text import contains_any, equals_any, fold, fold_literal, starts_with_any
 
 KINDS = ("equals", "contains", "starts_with")
 
@@ -104,10 +104,44 @@ def select_rules(rules: Sequence[Rule], columns: Sequence[str] | None = None,
 
 
 def passes(rules: Sequence[Rule], case_sensitive: bool = False) -> Column:
-    """True when no rule matches; NULL (never true) when a ruled column is NULL."""
+    """True when no rule matches; false or NULL (never true) when a ruled column is NULL.
+
+    The rules are grouped by column, and each column's text is folded once
+    and tested against all of its rules (Spark does not share a repeated
+    ``lower(title)`` between the conjuncts of a filter).  Explicit
+    ``IS NOT NULL`` tests on the ruled columns reach the Parquet reader.
+    """
     if not rules:
         return F.lit(True)
-    return functools.reduce(operator.and_, [~r.matches(case_sensitive) for r in rules])
+    by_column: dict[str, list[Rule]] = {}
+    for r in rules:
+        by_column.setdefault(r.column, []).append(r)
+    tests = [F.col(c).isNotNull() for c in by_column]
+    tests += [~column_matches(c, rs, case_sensitive) for c, rs in by_column.items()]
+    return functools.reduce(operator.and_, tests)
+
+
+def column_matches(column: str, rules: Sequence[Rule], case_sensitive: bool = False) -> Column:
+    """Whether any of ``rules`` (all on ``column``) matches; NULL when the column is NULL.
+
+    The folded text is bound once to a lambda variable, so every test of
+    the column reads the same folded value.
+    """
+    def any_rule(folded: Column) -> Column:
+        return functools.reduce(operator.or_, [
+            _folded_test(folded, r.kind, r.values, case_sensitive) for r in rules])
+    return F.exists(F.array(fold(F.col(column), case_sensitive)), any_rule)
+
+
+def _folded_test(folded: Column, kind: str, values: Sequence[str], case_sensitive: bool) -> Column:
+    literals = [fold_literal(v, case_sensitive) for v in values]
+    if kind == "equals":
+        return F.rtrim(folded).isin([F.rtrim(v) for v in literals])
+    if kind == "contains":
+        return functools.reduce(operator.or_, [folded.contains(v) for v in literals])
+    if kind == "starts_with":
+        return functools.reduce(operator.or_, [folded.startswith(v) for v in literals])
+    raise ValueError(f"unknown rule kind {kind!r}")
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
