@@ -113,9 +113,7 @@ def passes(rules: Sequence[Rule], case_sensitive: bool = False) -> Column:
     """
     if not rules:
         return F.lit(True)
-    by_column: dict[str, list[Rule]] = {}
-    for r in rules:
-        by_column.setdefault(r.column, []).append(r)
+    by_column = _by_column(rules)
     tests = [F.col(c).isNotNull() for c in by_column]
     tests += [~column_matches(c, rs, case_sensitive) for c, rs in by_column.items()]
     return functools.reduce(operator.and_, tests)
@@ -157,18 +155,16 @@ def excluded_rows(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
 
     A matching rule value gives '<column> <kind> <value>'; a NULL in a ruled
     column gives '<column> is null'.  Together with ``apply_rules`` this
-    splits the table exactly.
+    splits the table exactly.  Each column is folded once per row.
     """
     _check_columns(df, rules)
-    reasons = []
-    for r in rules:
-        for v, label in zip(r.values, r.labels()):
-            reasons.append(F.when(value_test(F.col(r.column), r.kind, [v], case_sensitive), F.lit(label)))
-    for column in dict.fromkeys(r.column for r in rules):
-        reasons.append(F.when(F.col(column).isNull(), F.lit(f"{column} is null")))
+    labels = []
+    for column, on_column in _by_column(rules).items():
+        labels.append(_column_labels(column, on_column, case_sensitive))
+        labels.append(F.array(F.when(F.col(column).isNull(), F.lit(f"{column} is null"))))
+    reasons = F.array_sort(F.array_distinct(F.array_compact(F.concat(*labels))))
     failed = ~F.coalesce(passes(rules, case_sensitive), F.lit(False))
-    return (df.where(failed)
-            .withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))))
+    return df.where(failed).withColumn("reasons", reasons)
 
 
 def rule_hit_counts(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
@@ -181,13 +177,16 @@ def rule_hit_counts(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
     """
     _check_columns(df, rules)
     spark = df.sparkSession
-    events = F.array_compact(F.array(*[
-        F.when(r.matches(case_sensitive) | F.col(r.column).isNull(),
-               F.struct(F.lit(i).alias("rule"),
-                        F.coalesce(r.matches(case_sensitive), F.lit(False)).alias("matched"),
-                        F.col(r.column).isNull().alias("is_null")))
-        for i, r in enumerate(rules)]))
-    per_key = (df.select(F.col(key).alias("key"), F.explode(events).alias("e"))
+    numbered = list(enumerate(rules))
+    events = []
+    for column in _by_column(rules):
+        on_column = [(i, r) for i, r in numbered if r.column == column]
+        nulls = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(False).alias("matched"),
+                                   F.lit(True).alias("is_null")) for i, _ in on_column])
+        hits = F.transform(F.array(fold(F.col(column), case_sensitive)),
+                           _hit_events(on_column, case_sensitive))
+        events.append(F.when(F.col(column).isNull(), nulls).otherwise(F.flatten(hits)))
+    per_key = (df.select(F.col(key).alias("key"), F.explode(F.array_compact(F.concat(*events))).alias("e"))
                .groupBy(F.col("e.rule").alias("rule"), "key")
                .agg(F.count_if(F.col("e.matched")).alias("matched_rows"),
                     F.count_if(F.col("e.is_null")).alias("null_rows")))
@@ -197,7 +196,7 @@ def rule_hit_counts(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
                      F.count_if((F.col("matched_rows") > 0) & F.col("key").isNotNull())
                      .alias("matched_cases")))
     catalog = spark.createDataFrame(
-        [(i, r.column, r.kind, r.value_text) for i, r in enumerate(rules)],
+        [(i, r.column, r.kind, r.value_text) for i, r in numbered],
         "rule INT, rule_column STRING, rule_kind STRING, rule_value STRING")
     # The rule catalog has exactly one row per rule, a size fixed by the rule list.
     return (F.broadcast(catalog).join(per_rule, "rule", "left")
@@ -208,6 +207,31 @@ def rule_hit_counts(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
             .orderBy("rule"))
 
 
+def _hit_events(numbered_rules, case_sensitive: bool):
+    """A one-argument function of the folded text: an event per matching rule, NULL otherwise."""
+    def hits(folded: Column) -> Column:
+        return F.array(*[F.when(_folded_test(folded, r.kind, r.values, case_sensitive),
+                                F.struct(F.lit(i).alias("rule"), F.lit(True).alias("matched"),
+                                         F.lit(False).alias("is_null")))
+                         for i, r in numbered_rules])
+    return hits
+
+
+def _by_column(rules: Sequence[Rule]) -> dict[str, list[Rule]]:
+    out: dict[str, list[Rule]] = {}
+    for r in rules:
+        out.setdefault(r.column, []).append(r)
+    return out
+
+
+def _column_labels(column: str, rules: Sequence[Rule], case_sensitive: bool) -> Column:
+    """Labels of the rule values that match ``column``, folding it once; NULLs for misses."""
+    def labels(folded: Column) -> Column:
+        return F.array(*[F.when(_folded_test(folded, r.kind, [v], case_sensitive), F.lit(label))
+                         for r in rules for v, label in zip(r.values, r.labels())])
+    return F.flatten(F.transform(F.array(fold(F.col(column), case_sensitive)), labels))
+
+
 def rules_from_table(rule_table: DataFrame, case_sensitive: bool = False,
                      target_columns: Sequence[str] | None = None) -> tuple[Rule, ...]:
     """Read the rules in force from a rule table (column_name, kind, value, enabled).
