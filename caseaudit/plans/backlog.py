@@ -205,6 +205,9 @@ def sort_report(report: DataFrame, collation: str | None = None) -> DataFrame:
         primary.append(col.asc_nulls_first())
     if collation is not None:
         primary += [F.col(n).asc_nulls_first() for n in REPORT_COLUMNS if n not in dates]
+    # Rows equal in every column are interchangeable; a random last key lets the
+    # range partitioner spread a long run of such repeats over many tasks.
+    primary.append(F.rand(17))
     return report.orderBy(*primary)
 
 

@@ -76,3 +76,20 @@ def test_hot_key_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_repeated_rows_spread_over_sort_partitions(spark):
+    from pyspark.sql import functions as F
+    from caseaudit.plans.backlog import sort_report
+    from caseaudit.schemas import REPORT
+    same = ("S-1", None, None, None, "a", "t", "Byg", "w", "Oplyst")
+    rows = spark.createDataFrame([same] * 3000 + [("S-2",) + same[1:]] * 10, REPORT)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = sort_report(rows.repartition(8))
+        sizes = ordered.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+        assert max(r["count"] for r in sizes) < 1500
+        got = [r["case_no"] for r in ordered.collect()]
+        assert got == ["S-1"] * 3000 + ["S-2"] * 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
