@@ -1,7 +1,8 @@
 """Command line: run the report batch over a folder of Parquet tables.
 
     python -m caseaudit --tables /data/extract --out /shared/reports [--run-date 2024-03-05]
-                        [--quarantine] [--csv] [--case-sensitive] [--shuffle-partitions auto|N]
+                        [--quarantine] [--csv] [--case-sensitive] [--rules RULES.parquet]
+                        [--collation da] [--shuffle-partitions auto|N]
 
 Prints one line per report with its row count.  On a cluster, submit this
 module with spark-submit; the session's settings (shuffle partitions,
@@ -14,11 +15,13 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from caseaudit.operators.rules import DEFAULT_RULES, rules_from_table
 from caseaudit.plans.backlog import DANISH_HEADINGS
 from caseaudit.plans.batch import run_reports
+from caseaudit.schemas import AUDIT_RULES
 from caseaudit.session import input_bytes, shuffle_partitions_for
 from caseaudit.sources.snapshots import read_snapshots, write_csv_snapshot
-from caseaudit.sources.tables import read_case_tables
+from caseaudit.sources.tables import read_case_tables, read_parquet
 
 
 def main(argv=None) -> None:
@@ -28,6 +31,10 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date", default=None, help="run date, yyyy-MM-dd or yyyyMMdd; default today")
     parser.add_argument("--quarantine", action="store_true", help="also save the excluded case rows")
     parser.add_argument("--case-sensitive", action="store_true", help="compare text with letter case")
+    parser.add_argument("--rules", default=None,
+                        help="Parquet rule table (rule_id, column_name, kind, value, enabled) to use "
+                             "instead of the built-in exclusion rules")
+    parser.add_argument("--collation", default=None, help="sort text under this collation, such as da")
     parser.add_argument("--csv", action="store_true",
                         help="also save each report as UTF-8 text under <out>/text, with Danish headings")
     parser.add_argument("--shuffle-partitions", default="auto",
@@ -42,8 +49,13 @@ def main(argv=None) -> None:
         partitions = int(args.shuffle_partitions)
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     t = read_case_tables(spark, args.tables)
+    rules = DEFAULT_RULES
+    if args.rules:
+        rule_table = read_parquet(spark, args.rules, AUDIT_RULES)
+        rules = rules_from_table(rule_table, args.case_sensitive, target_columns=t["cases"].columns)
     counts = run_reports(spark, t["cases"], t["case_info"], t["tasks"], args.out, args.run_date,
-                         case_sensitive=args.case_sensitive, quarantine=args.quarantine)
+                         rules=rules, case_sensitive=args.case_sensitive, quarantine=args.quarantine,
+                         collation=args.collation)
     rows = counts.collect()
     if args.csv:
         for row in rows:

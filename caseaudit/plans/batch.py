@@ -50,14 +50,15 @@ def all_report_rows(cases: DataFrame, info: DataFrame, tasks: DataFrame,
 def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: DataFrame,
                 root: str, run_date=None, reports: Sequence[str] = REPORTS,
                 rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False,
-                quarantine: bool = False) -> DataFrame:
+                quarantine: bool = False, collation: str | None = None) -> DataFrame:
     """Make every report from one read of the tables and save each as a dated snapshot.
 
     Returns one row per report: ``report``, ``run_date`` (yyyyMMdd) and
     ``rows``.  A report without rows still gets an empty snapshot and a
     count of 0.  Rerunning for the same run date replaces its snapshots;
     other run dates are untouched.  With ``quarantine`` the case rows the
-    rules drop are saved beside the reports, with their reasons.
+    rules drop are saved beside the reports, with their reasons; with
+    ``collation`` (such as ``"da"``) the reports sort under that collation.
     """
     label = run_date_label(run_date, spark)
     staging = scratch_path(spark, "caseaudit-batch")
@@ -65,7 +66,7 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
     rows = spark.read.parquet(staging)
     counts = []
     for report in reports:
-        shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS))
+        shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS), collation)
         path = write_snapshot(shaped, root, report, label)
         counts.append((report, label, spark.read.parquet(path).count()))
     if quarantine:
