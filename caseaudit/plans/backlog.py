@@ -5,8 +5,8 @@ the exclusion rules and some ``case_info`` row is still open (NULL
 ``closed_date``).  The two rows are judged separately, so a case with a second,
 closed state row or a closed detail row beside an open one still qualifies.
 
-Per eligible key, ``case_status`` attaches the task summary (one aggregation
-over ``tasks``) and decides report membership:
+Per eligible key, ``backlog_status`` counts the case's tasks and decides
+report membership:
 
 * ``time_registration_only`` -- an undated task exists, a task is in progress,
   and every task in progress is time registration;

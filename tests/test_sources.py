@@ -161,3 +161,10 @@ def test_report_changes_are_multiset_differences(spark, out_dir):
     assert got == [("entered", "N-0"), ("left", "S-0"), ("left", "S-3")]
     none_before = SN.report_changes(spark, out_dir, "r", "20240229", "20240302")
     assert none_before.where("change = 'entered'").count() == after.count()
+
+
+def test_jdbc_table_names_need_two_or_three_parts(spark):
+    from caseaudit.sources.tables import read_jdbc
+    for bad in ("tasks", "a.b.c.d", "", "schema."):
+        with pytest.raises(ValueError, match="two or three parts"):
+            read_jdbc(spark, "jdbc:none://nowhere", bad, TASKS)
