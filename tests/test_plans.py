@@ -93,3 +93,25 @@ def test_repeated_rows_spread_over_sort_partitions(spark):
         assert got == ["S-1"] * 3000 + ["S-2"] * 10
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["time_registration_only", "report_membership", "backlog_by_worker",
+                                  "backlog_by_case_type", "unstarted_open_tasks", "left_join_undated",
+                                  "orphan_tasks", "approx_distinct_workers_by_case_type"])
+def test_no_broadcast_is_forced(spark, data_root, name):
+    """With broadcasting switched off, the plans shuffle instead: no job forces a broadcast of data."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "BroadcastExchange" not in final and "BroadcastHashJoin" not in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
