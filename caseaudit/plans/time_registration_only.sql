@@ -1,21 +1,14 @@
 -- Open, non-excluded building cases whose tasks in progress are all time
 -- registration, as Spark SQL over the tables cases, case_info and tasks.
 -- Text tests ignore letter case; equality also ignores trailing spaces.
-WITH task_counts AS (
-  SELECT case_id,
-         count_if(lower(rtrim(status)) IN ('igang', 'i gang')) AS active_tasks,
-         count_if(lower(rtrim(status)) IN ('igang', 'i gang')
-                  AND contains(lower(title), 'tidsreg')) AS time_registration_tasks,
-         count_if(finished_date IS NULL AND due_date IS NULL) AS undated_tasks
-  FROM tasks
-  WHERE case_id IS NOT NULL
-  GROUP BY case_id
-),
-passing AS (
-  SELECT DISTINCT case_id
+--
+-- Rule-passing case rows, open detail rows and all task rows are tagged and
+-- grouped by case once, so eligibility and the task counts cost one shuffle.
+WITH tagged AS (
+  SELECT case_id, 0 AS source, CAST(NULL AS STRING) AS status, CAST(NULL AS STRING) AS title,
+         CAST(NULL AS TIMESTAMP_NTZ) AS finished_date, CAST(NULL AS TIMESTAMP_NTZ) AS due_date
   FROM cases
-  WHERE case_id IS NOT NULL
-    AND NOT (rtrim(lower(state)) = 'afsluttet')
+  WHERE NOT (rtrim(lower(state)) = 'afsluttet')
     AND NOT contains(lower(case_no), 'skabelon')
     AND NOT contains(lower(case_no), 's2023-24573')
     AND NOT contains(lower(title), 'meddelelser om arrangementer 2023')
@@ -30,18 +23,27 @@ passing AS (
     AND NOT (rtrim(lower(title)) IN ('dummy case 1', 'dummy case 2', 'dummy case 3', 'dummy case 4'))
     AND NOT startswith(lower(title), 'bbr')
     AND NOT (rtrim(lower(worker)) = 'excluded worker')
+  UNION ALL
+  SELECT case_id, 1, NULL, NULL, NULL, NULL FROM case_info WHERE closed_date IS NULL
+  UNION ALL
+  SELECT case_id, 2, status, title, finished_date, due_date FROM tasks
 ),
-still_open AS (
-  SELECT DISTINCT case_id FROM case_info WHERE case_id IS NOT NULL AND closed_date IS NULL
+per_case AS (
+  SELECT case_id,
+         count_if(source = 0) AS passing_rows,
+         count_if(source = 1) AS open_rows,
+         count_if(source = 2 AND lower(rtrim(status)) IN ('igang', 'i gang')) AS active_tasks,
+         count_if(source = 2 AND lower(rtrim(status)) IN ('igang', 'i gang')
+                  AND contains(lower(title), 'tidsreg')) AS time_registration_tasks,
+         count_if(source = 2 AND finished_date IS NULL AND due_date IS NULL) AS undated_tasks
+  FROM tagged
+  WHERE case_id IS NOT NULL
+  GROUP BY case_id
 ),
 report_keys AS (
-  SELECT p.case_id
-  FROM passing p
-  JOIN still_open o ON o.case_id = p.case_id
-  JOIN task_counts t ON t.case_id = p.case_id
-  WHERE t.undated_tasks > 0
-    AND t.active_tasks > 0
-    AND t.active_tasks = t.time_registration_tasks
+  SELECT case_id FROM per_case
+  WHERE passing_rows > 0 AND open_rows > 0
+    AND undated_tasks > 0 AND active_tasks > 0 AND active_tasks = time_registration_tasks
 )
 SELECT trim(c.case_no) AS case_no,
        CAST(c.case_date AS DATE) AS case_date,
@@ -53,6 +55,6 @@ SELECT trim(c.case_no) AS case_no,
        trim(c.worker) AS worker,
        trim(c.state) AS state
 FROM cases c
+LEFT SEMI JOIN report_keys k ON k.case_id = c.case_id
 JOIN case_info i ON i.case_id = c.case_id
-WHERE c.case_id IN (SELECT case_id FROM report_keys)
 ORDER BY case_no, case_date, decision_date, closed_date, address, title, case_type, worker, state
