@@ -1,5 +1,7 @@
 """The report batch: one read, dated snapshots, reruns and empty reports."""
 
+# The stopped attempt below is staged by the test itself.
+
 import pytest
 
 from caseaudit.plans import backlog as B

@@ -14,6 +14,7 @@ import pytest
 from caseaudit.plans import backlog as B
 from caseaudit.schemas import CASE_INFO, CASES, TASKS
 
+# All case, detail and task rows below are made up for the test.
 TS = dt.datetime(2024, 3, 5, 14, 30)
 
 # id: (flagship, flagship case-sensitive, idle_or_deadline_only, open_without_start)

@@ -11,6 +11,8 @@ from caseaudit.operators.profile import column_display_width, column_max_length,
 from caseaudit.plans.backlog import sort_report
 from caseaudit.schemas import REPORT
 
+# Values below are made up for the tests.
+
 
 def test_trim_strips_only_spaces(spark):
     df = spark.createDataFrame([(" \ta\t ",), ("   ",), (None,), (" x ",), ("a  b ",)], "s string")

@@ -50,6 +50,7 @@ def test_stalled_case_age_matches_brute_force(spark, data_root):
 
 
 def test_future_activity_does_not_count(spark):
+    # Rows made up for the test.
     cases = spark.createDataFrame([("1", "S-1", dt.datetime(2020, 1, 1), "t", "s", "w"),
                                    ("1", "S-1", dt.datetime(2019, 1, 1), "t", "Afsluttet", "w")], CASES)
     info = spark.createDataFrame([("1", None, None, "a", "Byg")], CASE_INFO)
