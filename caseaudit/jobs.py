@@ -26,7 +26,9 @@ from caseaudit.plans import backlog as B
 from caseaudit.plans.batch import run_reports
 from caseaudit.schemas import KEY, REPORT_COLUMNS, TABLES
 from caseaudit.session import scratch_path
-from caseaudit.sources.snapshots import read_csv_snapshot, read_snapshots, write_csv_snapshot, write_snapshot
+from caseaudit.sources.snapshots import (
+    read_csv_snapshot, read_snapshots, read_split_snapshot, write_csv_snapshot, write_snapshot,
+    write_split_snapshot)
 from caseaudit.sources.sqlfile import packaged_query, run_sql_file
 from caseaudit.sources.tables import read_case_tables, read_parquet
 from caseaudit.streaming import task_stream as S
@@ -443,3 +445,11 @@ def stalled_case_age(spark: SparkSession, tables_dir: str, run_date=None) -> Dat
     """Per eligible case: latest task activity and days quiet as of the run date (today by default)."""
     cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
     return B.stalled_case_age(cases, info, tasks, run_date)
+
+
+def worker_report_split(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                        run_date=None) -> DataFrame:
+    """The flagship report saved split by case worker, one folder each, and read back."""
+    root = output_root or scratch_path(spark, "caseaudit-by-worker")
+    write_split_snapshot(time_registration_only(spark, tables_dir), root, "time_registration_only", run_date)
+    return read_split_snapshot(spark, root, "time_registration_only", run_date)

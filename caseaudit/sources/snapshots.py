@@ -116,3 +116,33 @@ def report_changes(spark: SparkSession, root: str, report: str, before, after,
     entered = new.exceptAll(old).withColumn("change", F.lit("entered"))
     left = old.exceptAll(new).withColumn("change", F.lit("left"))
     return entered.unionByName(left).select("change", *schema.fieldNames())
+
+
+def write_split_snapshot(df: DataFrame, root: str, report: str, run_date=None,
+                         by: str = "worker") -> str:
+    """Save a report split by ``by`` (one folder per value) under ``<root>/<report>_by_<by>``.
+
+    The layout is ``<root>/<report>_by_<by>/run_date=<d>/<by>=<value>``; a NULL
+    value gets Spark's default partition folder and reads back as NULL.
+    Rows are not repartitioned by value first, so a value holding a large
+    share of the rows is still written by many tasks.  A same-day rerun
+    replaces the whole dated folder.
+    """
+    path = snapshot_path(root, f"{report}_by_{by}", run_date, df.sparkSession)
+    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    return path
+
+
+def read_split_snapshot(spark: SparkSession, root: str, report: str, run_date=None,
+                        by: str = "worker", schema: T.StructType = REPORT) -> DataFrame:
+    """Read a split snapshot back with the report's columns, the split column as text."""
+    name = f"{report}_by_{by}"
+    dates = complete_run_dates(spark, root, name)
+    wanted = run_date_label(run_date, spark)
+    if wanted not in dates:
+        return spark.createDataFrame([], schema)
+    path = f"{root.rstrip('/')}/{name}/run_date={wanted}"
+    rest = [f for f in schema.fields if f.name != by]
+    typed = T.StructType(rest + [T.StructField(by, T.StringType())])
+    return (spark.read.option("basePath", path).schema(typed).parquet(path)
+            .select(*[F.col(f.name) for f in schema.fields]))

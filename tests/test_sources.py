@@ -168,3 +168,19 @@ def test_jdbc_table_names_need_two_or_three_parts(spark):
     for bad in ("tasks", "a.b.c.d", "", "schema."):
         with pytest.raises(ValueError, match="two or three parts"):
             read_jdbc(spark, "jdbc:none://nowhere", bad, TASKS)
+
+
+def test_split_snapshot_round_trip(spark, out_dir):
+    # Made-up rows; one worker holds most of them, one row has no worker.
+    rows = [(f"S-{i}", dt.date(2024, 3, 5), None, None, "a", "t", "Byg",
+             "sb1000" if i % 4 else ("1234" if i % 8 else None), "Oplyst") for i in range(40)]
+    df = spark.createDataFrame(rows, REPORT)
+    SN.write_split_snapshot(df, out_dir, "r", "20240305")
+    back = SN.read_split_snapshot(spark, out_dir, "r", "20240305")
+    assert back.columns == list(REPORT.fieldNames())
+    assert dict(back.dtypes)["worker"] == "string"
+    assert bag(back.collect()) == bag(df.collect())
+    folders = sorted(os.listdir(f"{out_dir}/r_by_worker/run_date=20240305"))
+    assert "worker=sb1000" in folders and "worker=1234" in folders
+    SN.write_split_snapshot(df.limit(0), out_dir, "r", "20240305")
+    assert SN.read_split_snapshot(spark, out_dir, "r", "20240305").count() == 0
