@@ -418,9 +418,15 @@ def report_batch(spark: SparkSession, tables_dir: str, output_root: str | None =
 
 # --- streaming ---------------------------------------------------------------
 
+# Files per micro-batch: bounded batches commit progress regularly, so a
+# restart after a stop redoes at most one batch of a large backlog.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _run_summary_stream(spark: SparkSession, tables_dir: str, work: str | None) -> str:
     work = work or scratch_path(spark, "caseaudit-stream")
-    stream = S.read_task_stream(spark, tables_dir, file_glob="tasks.parquet")
+    stream = S.read_task_stream(spark, tables_dir, file_glob="tasks.parquet",
+                                max_files_per_trigger=STREAM_FILES_PER_BATCH)
     query = S.start_task_summary(stream, f"{work}/summary", f"{work}/checkpoint")
     query.awaitTermination()
     return f"{work}/summary"
