@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +122,13 @@ def date_slices(column: str, start: str, end: str, slices: int) -> list[str]:
 
 def read_case_tables(spark: SparkSession, tables_dir: str,
                      names=("cases", "case_info", "tasks")) -> dict[str, DataFrame]:
-    """Read the named case tables from ``<tables_dir>/<name>.parquet`` with their declared schemas."""
+    """Read the named case tables from ``<tables_dir>/<name>.parquet`` with their declared schemas.
+
+    Reading a Parquet schema is a small Spark job, so the tables are checked
+    concurrently; a mismatch in any of them raises ``SchemaMismatch``.
+    """
     base = tables_dir.rstrip("/")
-    return {n: read_parquet(spark, f"{base}/{n}.parquet", TABLES[n]) for n in names}
+    names = tuple(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        frames = list(pool.map(lambda n: read_parquet(spark, f"{base}/{n}.parquet", TABLES[n]), names))
+    return dict(zip(names, frames))

@@ -184,3 +184,13 @@ def test_split_snapshot_round_trip(spark, out_dir):
     assert "worker=sb1000" in folders and "worker=1234" in folders
     SN.write_split_snapshot(df.limit(0), out_dir, "r", "20240305")
     assert SN.read_split_snapshot(spark, out_dir, "r", "20240305").count() == 0
+
+
+def test_case_tables_fail_on_any_bad_table(spark, data_root, out_dir):
+    import shutil
+    for name in ("cases", "case_info"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", f"{out_dir}/{name}.parquet")
+    spark.createDataFrame([("1", "Igang")], "case_id string, status string").write.parquet(f"{out_dir}/tasks.parquet")
+    with pytest.raises(SchemaMismatch, match="tasks"):
+        read_case_tables(spark, out_dir)
+    assert set(read_case_tables(spark, out_dir, ("cases", "case_info"))) == {"cases", "case_info"}
