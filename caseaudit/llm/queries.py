@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseaudit.llm import packing, token_shards
+from caseaudit.llm import packing, simhash, token_shards, toxicity
+
+# Documents scored at or above this are called toxic.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +23,26 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed matrices of token ids, ready for training."""
     return token_shards.packed_sequences(_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of documents whose labels are kept for judging a classifier, never for fitting it."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The classifier fitted without the held-out documents."""
+    return toxicity.train(documents.where(~held_out()), labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, with whether its label was held out."""
+    documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scored = toxicity.score(documents, toxicity_model(documents, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
