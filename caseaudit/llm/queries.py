@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseaudit.llm import packing, simhash, token_shards, toxicity
+from caseaudit.llm import decontaminate, packing, simhash, token_shards, toxicity
 
 # Documents scored at or above this are called toxic.
 TOXIC = 0.3
@@ -46,3 +46,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found inside documents, with the share of each that is there."""
+    return decontaminate.contained_items(*(_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
