@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseaudit.llm import decontaminate, packing, simhash, token_shards, toxicity
+from caseaudit.llm import decontaminate, packing, quality_rules, simhash, token_shards, toxicity
 
 # Documents scored at or above this are called toxic.
 TOXIC = 0.3
@@ -51,3 +51,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found inside documents, with the share of each that is there."""
     return decontaminate.contained_items(*(_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    judged = quality_rules.judge(*(_table(spark, tables_dir, t) for t in ("documents", "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
