@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseaudit.llm import decontaminate, packing, quality_rules, simhash, token_shards, toxicity
+from caseaudit.llm import (
+    decontaminate, packing, quality_rules, secret_scan, simhash, token_shards, toxicity)
 
 # Documents scored at or above this are called toxic.
 TOXIC = 0.3
@@ -58,3 +59,16 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge(*(_table(spark, tables_dir, t) for t in ("documents", "labels")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "rule")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the three general kinds."""
+    general = ("assign", "access", "hex")
+    found = secret_scan.scan(_table(spark, tables_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda m: m["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = secret_scan.spans(F.filter("found", lambda m: m["kind"].isin(*general)))
+    return found.select("doc_id", *map(count, general), F.sha2(base, 256).alias("base_sha256"),
+                        secret_scan.spans(F.col("found")).alias("spans"))
