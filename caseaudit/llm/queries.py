@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseaudit.llm import (
-    decontaminate, packing, quality_rules, secret_scan, simhash, token_shards, toxicity)
+    decontaminate, host_trust, packing, quality_rules, secret_scan, simhash, token_shards, toxicity,
+    web_archive)
+from caseaudit.session import scratch_path
 
 # Documents scored at or above this are called toxic.
 TOXIC = 0.3
@@ -72,3 +74,15 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = secret_scan.spans(F.filter("found", lambda m: m["kind"].isin(*general)))
     return found.select("doc_id", *map(count, general), F.sha2(base, 256).alias("base_sha256"),
                         secret_scan.spans(F.col("found")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that decides it, and whether it is allowed."""
+    return host_trust.judge(_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as web archives and read back through their index."""
+    index = web_archive.write_archives(_table(spark, tables_dir, "pages"), scratch_path(spark, "web-archive"))
+    return web_archive.read_records(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
