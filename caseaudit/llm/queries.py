@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseaudit.llm import (
-    decontaminate, host_trust, packing, quality_rules, secret_scan, simhash, token_shards, toxicity,
-    web_archive)
+    decontaminate, host_trust, line_dedup, packing, quality_rules, secret_scan, simhash, token_shards,
+    toxicity, web_archive)
 from caseaudit.session import scratch_path
 
 # Documents scored at or above this are called toxic.
@@ -86,3 +86,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = web_archive.write_archives(_table(spark, tables_dir, "pages"), scratch_path(spark, "web-archive"))
     return web_archive.read_records(index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line resembles."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(documents)
