@@ -89,9 +89,10 @@ def trigram_query(rule: Rule) -> list[frozenset[str]]:
 
 def postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: ``trigram`` and ``doc_id`` for each document containing it, in any letter case."""
-    text = F.lower("text")
-    found = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return documents.select("doc_id", F.explode(found).alias("trigram"))
+    found = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return (documents.select("doc_id", F.lower("text").alias("lower"))
+            .select("doc_id", found.alias("trigrams")).where(F.size("trigrams") > 0)
+            .select("doc_id", F.explode("trigrams").alias("trigram")))
 
 
 def candidates(documents: DataFrame, rules=RULES) -> DataFrame:
