@@ -14,7 +14,7 @@ DISPLAY_DATE_FORMAT = "dd-MM-yyyy"
 # Run dates label snapshot folders and rows as yyyyMMdd text.
 RUN_DATE_FORMAT = "yyyyMMdd"
 # Text accepted as a timestamp: ISO day, optionally with a time of day.
-_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+_ISO_TIMESTAMP = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def to_day(c: Column) -> Column:
@@ -61,7 +61,7 @@ def run_date_text(run_date: _dt.date | str | None = None) -> Column:
     if run_date is None:
         day = F.current_date()
     elif isinstance(run_date, str):
-        day = F.to_date(F.lit(run_date))
+        return F.lit(run_date_label(run_date))
     else:
         day = F.lit(run_date)
     return F.date_format(day, RUN_DATE_FORMAT)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseaudit.functions import dates as D
+from caseaudit.functions.dates import run_date_label
 from caseaudit.functions.tasks import is_active, is_time_registration, time_registration_flag
 from caseaudit.functions.text import rendered_length as _rendered_length
 from caseaudit.functions.text import trim_spaces
@@ -23,13 +24,13 @@ from caseaudit.operators import relations as R
 from caseaudit.operators import rules as RU
 from caseaudit.plans import audits as A
 from caseaudit.plans import backlog as B
-from caseaudit.plans.batch import run_reports
+from caseaudit.plans.batch import run_reports, run_stored_reports
 from caseaudit.schemas import KEY, REPORT_COLUMNS, TABLES
 from caseaudit.session import scratch_path
 from caseaudit.sources.snapshots import (
     read_csv_snapshot, read_snapshots, read_split_snapshot, write_csv_snapshot, write_snapshot,
     write_split_snapshot)
-from caseaudit.sources.sqlfile import packaged_query, run_sql_file
+from caseaudit.sources.sqlfile import packaged_query, run_sql, run_sql_file
 from caseaudit.sources.tables import read_case_tables, read_parquet
 from caseaudit.streaming import task_stream as S
 
@@ -182,6 +183,7 @@ def excluded_cases(spark: SparkSession, tables_dir: str, output_root: str | None
                    run_date=None) -> DataFrame:
     """Case rows the rules drop, with every reason, saved beside the reports and read back."""
     root = output_root or scratch_path(spark, "caseaudit-quarantine")
+    run_date = run_date_label(run_date, spark)
     write_snapshot(RU.excluded_rows(_cases(spark, tables_dir)), root, "excluded_cases", run_date)
     schema = T.StructType(list(TABLES["cases"].fields)
                           + [T.StructField("reasons", T.ArrayType(T.StringType()))])
@@ -388,14 +390,17 @@ def sql_file_report(spark: SparkSession, tables_dir: str, sql_path: str | None =
                     args: dict | None = None) -> DataFrame:
     """A report query stored as a Spark SQL file, run against the case tables."""
     cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
-    path = sql_path or packaged_query("time_registration_only")
-    return run_sql_file(spark, path, {"cases": cases, "case_info": info, "tasks": tasks}, args)
+    tables = {"cases": cases, "case_info": info, "tasks": tasks}
+    if sql_path is None:
+        return run_sql(spark, packaged_query("time_registration_only"), tables, args)
+    return run_sql_file(spark, sql_path, tables, args)
 
 
 def report_snapshot(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                     run_date=None) -> DataFrame:
     """The flagship report saved as a dated snapshot and read back."""
     root = output_root or scratch_path(spark, "caseaudit-snapshots")
+    run_date = run_date_label(run_date, spark)
     write_snapshot(time_registration_only(spark, tables_dir), root, "time_registration_only", run_date)
     return read_snapshots(spark, root, "time_registration_only", run_date).drop("run_date")
 
@@ -404,6 +409,7 @@ def report_csv_snapshot(spark: SparkSession, tables_dir: str, output_root: str |
                         run_date=None) -> DataFrame:
     """The flagship report saved as UTF-8 text with a header and day-month-year dates, read back."""
     root = output_root or scratch_path(spark, "caseaudit-text")
+    run_date = run_date_label(run_date, spark)
     write_csv_snapshot(time_registration_only(spark, tables_dir), root, "time_registration_only", run_date)
     return read_csv_snapshot(spark, root, "time_registration_only", run_date)
 
@@ -416,6 +422,14 @@ def report_batch(spark: SparkSession, tables_dir: str, output_root: str | None =
     return run_reports(spark, cases, info, tasks, root, run_date)
 
 
+def stored_report_batch(spark: SparkSession, tables_dir: str, reports, output_root: str | None = None,
+                        run_date=None) -> DataFrame:
+    """Reports stored as (name, SQL file) pairs, each saved as a dated snapshot; rows and columns."""
+    cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
+    root = output_root or scratch_path(spark, "caseaudit-stored-reports")
+    return run_stored_reports(spark, {"cases": cases, "case_info": info, "tasks": tasks}, reports, root, run_date)
+
+
 # --- streaming ---------------------------------------------------------------
 
 # Files per micro-batch: bounded batches commit progress regularly, so a
@@ -425,7 +439,9 @@ STREAM_FILES_PER_BATCH = 1000
 
 def _run_summary_stream(spark: SparkSession, tables_dir: str, work: str | None) -> str:
     work = work or scratch_path(spark, "caseaudit-stream")
-    stream = S.read_task_stream(spark, tables_dir, file_glob="tasks.parquet",
+    scan_tables(spark, tables_dir)  # a stream takes its schema as declared, so the files are checked first
+    # The pattern matches the table as one file and as a folder of part files.
+    stream = S.read_task_stream(spark, f"{tables_dir.rstrip('/')}/tasks[.]parquet",
                                 max_files_per_trigger=STREAM_FILES_PER_BATCH)
     query = S.start_task_summary(stream, f"{work}/summary", f"{work}/checkpoint")
     query.awaitTermination()
@@ -457,5 +473,6 @@ def worker_report_split(spark: SparkSession, tables_dir: str, output_root: str |
                         run_date=None) -> DataFrame:
     """The flagship report saved split by case worker, one folder each, and read back."""
     root = output_root or scratch_path(spark, "caseaudit-by-worker")
+    run_date = run_date_label(run_date, spark)
     write_split_snapshot(time_registration_only(spark, tables_dir), root, "time_registration_only", run_date)
     return read_split_snapshot(spark, root, "time_registration_only", run_date)

@@ -56,8 +56,8 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         F.max(F.char_length("text")).alias("max_length"))
     names = df.sparkSession.createDataFrame(
         list(enumerate(columns)), "ordinal INT, column_name STRING")
-    # One catalog row per column of the profiled table, a size fixed by its schema.
-    return (F.broadcast(names).join(per_column, "ordinal", "left")
+    # Both sides have at most one row per column of the profiled table.
+    return (names.join(F.broadcast(per_column), "ordinal", "left")
             .orderBy("ordinal")
             .select("column_name",
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -66,11 +66,6 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
                     F.col("max_length").cast("int").alias("max_length")))
 
 
-def value_counts(df: DataFrame, column: str, *aggregates) -> DataFrame:
-    """One row per distinct raw value of ``column`` (NULL is one group) with its row count."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"), *aggregates)
-
-
 def _unpivot(wide: DataFrame, columns: list[str], value_name: str, value_type: str) -> DataFrame:
     stacked = F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"),

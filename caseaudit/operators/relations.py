@@ -132,5 +132,9 @@ def left_join_undated(cases: DataFrame, tasks: DataFrame, key: str = KEY) -> Dat
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str = KEY) -> DataFrame:
-    """Child rows whose key is NULL or names no parent row."""
-    return children.join(distinct_keys(parents, key), key, "left_anti")
+    """Child rows whose key is NULL or names no parent row.
+
+    Both sides come straight from a shuffle, so adaptive execution can split
+    a key that holds a large share of the children.
+    """
+    return children.join(parents.select(key), key, "left_anti")

@@ -28,9 +28,8 @@ from caseaudit.functions.text import contains_any, equals_any, fold, fold_litera
 
 KINDS = ("equals", "contains", "starts_with")
 
-# A rule table holding more rules in force than this is refused: its rules are
-# compiled into the query plan as literals, so their number must stay bounded.
-MAX_COMPILED_RULES = 5000
+# Longer value lists are tested against one constant array instead of a chain of conditions.
+_LONG_LIST = 100
 
 
 @dataclass(frozen=True)
@@ -66,6 +65,9 @@ class Rule:
 def value_test(c: Column, kind: str, values: Sequence[str], case_sensitive: bool = False) -> Column:
     if kind == "equals":
         return equals_any(c, values, case_sensitive)
+    if len(literals) > _LONG_LIST and kind in KINDS:
+        test = Column.contains if kind == "contains" else Column.startswith
+        return F.exists(F.array(*literals), lambda value: test(folded, value))
     if kind == "contains":
         return contains_any(c, values, case_sensitive)
     if kind == "starts_with":
@@ -135,6 +137,9 @@ def _folded_test(folded: Column, kind: str, values: Sequence[str], case_sensitiv
     literals = [fold_literal(v, case_sensitive) for v in values]
     if kind == "equals":
         return F.rtrim(folded).isin([F.rtrim(v) for v in literals])
+    if len(literals) > _LONG_LIST and kind in KINDS:
+        test = Column.contains if kind == "contains" else Column.startswith
+        return F.exists(F.array(*literals), lambda value: test(folded, value))
     if kind == "contains":
         return functools.reduce(operator.or_, [folded.contains(v) for v in literals])
     if kind == "starts_with":
@@ -198,8 +203,8 @@ def rule_hit_counts(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
     catalog = spark.createDataFrame(
         [(i, r.column, r.kind, r.value_text) for i, r in numbered],
         "rule INT, rule_column STRING, rule_kind STRING, rule_value STRING")
-    # The rule catalog has exactly one row per rule, a size fixed by the rule list.
-    return (F.broadcast(catalog).join(per_rule, "rule", "left")
+    # Both sides have at most one row per rule.
+    return (catalog.join(F.broadcast(per_rule), "rule", "left")
             .select("rule_column", "rule_kind", "rule_value",
                     F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),
                     F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
@@ -238,18 +243,15 @@ def rules_from_table(rule_table: DataFrame, case_sensitive: bool = False,
 
     A rule is in force when ``enabled`` is true and ``value`` is not NULL.
     Repeats under other ids, or differing only in letter case when matching
-    ignores case, are folded together on the cluster before the (bounded)
-    rule list reaches the driver.  A rule in force that names a column not in
+    ignores case, are folded together on the cluster before the rule list, a
+    small table kept by hand, reaches the driver.  A rule in force that names a column not in
     ``target_columns`` or an unknown kind raises ``ValueError``.
     """
     value = F.col("value") if case_sensitive else F.lower("value")
     in_force = (rule_table.where(F.col("enabled") & F.col("value").isNotNull())
                 .groupBy("column_name", "kind", value.alias("folded"))
                 .agg(F.min("value").alias("value")))
-    rows = in_force.orderBy("column_name", "kind", "folded").limit(MAX_COMPILED_RULES + 1).collect()
-    if len(rows) > MAX_COMPILED_RULES:
-        raise ValueError(f"more than {MAX_COMPILED_RULES} distinct rules in force; "
-                         "split the rule table or raise MAX_COMPILED_RULES")
+    rows = in_force.orderBy("column_name", "kind", "folded").collect()
     rules = []
     for row in rows:
         if row["kind"] not in KINDS:
@@ -263,7 +265,11 @@ def rules_from_table(rule_table: DataFrame, case_sensitive: bool = False,
 def apply_rule_table(df: DataFrame, rule_table: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Keep the rows of ``df`` that pass the rules in force in ``rule_table``."""
     rules = rules_from_table(rule_table, case_sensitive, target_columns=df.columns)
-    return apply_rules(df, rules, case_sensitive)
+    values: dict[tuple[str, str], list[str]] = {}
+    for rule in rules:
+        values.setdefault((rule.column, rule.kind), []).extend(rule.values)
+    merged = [Rule(column, kind, tuple(v)) for (column, kind), v in values.items()]
+    return apply_rules(df, merged, case_sensitive)
 
 
 def _check_columns(df: DataFrame, rules: Sequence[Rule]) -> None:

@@ -35,6 +35,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseaudit.functions.dates import RUN_DATE_FORMAT, run_date_text
 from caseaudit.functions.dates import to_day
 from caseaudit.functions.tasks import (
     is_active, is_time_registration, is_undated, is_unfinished, is_unstarted)
@@ -205,9 +206,6 @@ def sort_report(report: DataFrame, collation: str | None = None) -> DataFrame:
         primary.append(col.asc_nulls_first())
     if collation is not None:
         primary += [F.col(n).asc_nulls_first() for n in REPORT_COLUMNS if n not in dates]
-    # Rows equal in every column are interchangeable; a random last key lets the
-    # range partitioner spread a long run of such repeats over many tasks.
-    primary.append(F.rand(17))
     return report.orderBy(*primary)
 
 
@@ -276,8 +274,13 @@ def no_active_task_cases(status: DataFrame) -> DataFrame:
 
 
 def unstarted_open_tasks(tasks: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Unfinished, never-started task rows on eligible cases; each task once."""
-    return tasks.where(is_unstarted()).join(eligible, KEY, "left_semi")
+    """Unfinished, never-started task rows on eligible cases; each task once.
+
+    The keys get a shuffle of their own: adaptive execution splits a case
+    with a large share of the tasks only if both sides come from one.
+    """
+    spread = int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.where(is_unstarted()).join(eligible.repartition(spread), KEY, "left_semi")
 
 
 def _group_counts(owners: DataFrame, group: str, status: DataFrame) -> DataFrame:
@@ -322,16 +325,12 @@ def stalled_case_age(cases: DataFrame, info: DataFrame, tasks: DataFrame, run_da
     date (planned starts and deadlines after it do not count); ``quiet_since``
     falls back to the earliest registration date among the case's rows when
     no task has any activity yet; ``quiet_days`` counts whole days from that
-    moment's date to the run date.  Like ``backlog_status`` it is one
+    moment's date to the run date.  Cases registered after the run date are
+    left out.  Like ``backlog_status`` it is one
     aggregation: case rows (flagged when they pass the rules), open detail
     rows and task moments are unioned and grouped by key once.
     """
-    if run_date is None:
-        day = F.current_date()
-    elif isinstance(run_date, str):
-        day = F.to_date(F.lit(run_date), "yyyyMMdd" if "-" not in run_date else "yyyy-MM-dd")
-    else:
-        day = F.lit(run_date)
+    day = F.to_date(run_date_text(run_date), RUN_DATE_FORMAT)
     cutoff = F.date_add(day, 1).cast("timestamp_ntz")
     c = F.col
     none_ts = F.lit(None).cast("timestamp_ntz")
@@ -349,6 +348,7 @@ def stalled_case_age(cases: DataFrame, info: DataFrame, tasks: DataFrame, run_da
                .agg(F.count_if(c("_passing")).alias("_p"), F.count_if(c("_open")).alias("_o"),
                     F.max("_moment").alias("last_activity"), F.min("_registered").alias("_registered")))
     quiet_since = F.coalesce(c("last_activity"), c("_registered"))
-    return (per_key.where((c("_p") > 0) & (c("_o") > 0))
+    known = c("_registered").isNull() | (c("_registered") < cutoff)
+    return (per_key.where((c("_p") > 0) & (c("_o") > 0) & known)
             .select(KEY, "last_activity", quiet_since.alias("quiet_since"),
                     F.datediff(day, quiet_since.cast("date")).alias("quiet_days")))

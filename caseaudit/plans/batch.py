@@ -16,7 +16,7 @@ one row per report with its row count, read from the written snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from caseaudit.schemas import KEY, REPORT_COLUMNS
 from caseaudit.session import scratch_path
 from caseaudit.sources.files import remove_own_folder
 from caseaudit.sources.snapshots import complete_run_dates, snapshot_path, write_snapshot
+from caseaudit.sources.sqlfile import run_sql_file
 
 QUARANTINE = "excluded_cases"
 
@@ -62,16 +63,18 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
     """
     label = run_date_label(run_date, spark)
     staging = scratch_path(spark, "caseaudit-batch")
-    all_report_rows(cases, info, tasks, rules, case_sensitive).write.parquet(staging)
-    rows = spark.read.parquet(staging)
     counts = []
-    for report in reports:
-        shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS), collation)
-        path = write_snapshot(shaped, root, report, label)
-        counts.append((report, label, spark.read.parquet(path).count()))
-    if quarantine:
-        write_snapshot(excluded_rows(cases, rules, case_sensitive), root, QUARANTINE, label)
-    remove_own_folder(spark, staging)
+    try:
+        all_report_rows(cases, info, tasks, rules, case_sensitive).write.parquet(staging)
+        rows = spark.read.parquet(staging)
+        for report in reports:
+            shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS), collation)
+            path = write_snapshot(shaped, root, report, label)
+            counts.append((report, label, spark.read.parquet(path).count()))
+        if quarantine:
+            write_snapshot(excluded_rows(cases, rules, case_sensitive), root, QUARANTINE, label)
+    finally:  # also when a write fails, so a rerun finds nothing to clean up
+        remove_own_folder(spark, staging)
     return spark.createDataFrame(counts, "report STRING, run_date STRING, rows BIGINT")
 
 
@@ -85,3 +88,23 @@ def snapshot_counts(spark: SparkSession, root: str, run_date=None,
         n = spark.read.parquet(snapshot_path(root, report, label)).count() if complete else 0
         counts.append((report, n))
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
+
+
+def run_stored_reports(spark: SparkSession, tables: Mapping[str, DataFrame], reports: Sequence[tuple[str, str]],
+                       root: str, run_date=None) -> DataFrame:
+    """Run (report name, SQL file) pairs over ``tables`` and save each result as a dated snapshot.
+
+    Returns per pair ``report``, the snapshot's ``rows`` and its
+    ``column_names``.  Every file is read and analysed, and names are checked
+    for repeats, before anything is written.
+    """
+    names = [name for name, _ in reports]
+    if len(set(names)) < len(names):
+        raise ValueError(f"report names repeat: {sorted({n for n in names if names.count(n) > 1})}")
+    label = run_date_label(run_date, spark)
+    results = [(name, run_sql_file(spark, path, tables)) for name, path in reports]
+    saved = []
+    for name, result in results:
+        rows = spark.read.parquet(write_snapshot(result, root, name, label))
+        saved.append((name, rows.count(), result.columns))
+    return spark.createDataFrame(saved, "report STRING, rows BIGINT, column_names ARRAY<STRING>")

@@ -66,7 +66,3 @@ REPORT = T.StructType([
 
 REPORT_COLUMNS = tuple(REPORT.fieldNames())
 REPORT_DATE_COLUMNS = ("case_date", "decision_date", "closed_date")
-
-# Task columns as they appear after a join with cases: the task title is
-# renamed so it does not clash with the case title.
-TASK_JOIN_COLUMNS = ("status", "task_title", "finished_date", "due_date", "start_date")

@@ -66,11 +66,11 @@ def input_bytes(spark: SparkSession, paths) -> int:
 
 
 def shuffle_partitions_for(total_bytes: int, target_bytes: int = 256 * 1024 * 1024,
-                           floor: int = 8, cap: int = 200_000) -> int:
+                           floor: int = 8) -> int:
     """A shuffle partition count that keeps each partition near ``target_bytes`` of input.
 
     Adaptive execution then coalesces partitions that turn out small, so
     erring high is cheap while erring low spills.
     """
     wanted = -(-int(total_bytes) // int(target_bytes))
-    return max(floor, min(cap, wanted))
+    return max(floor, wanted)

@@ -88,7 +88,7 @@ def read_snapshots(spark: SparkSession, root: str, report: str, run_date=None,
     if fmt == "parquet":
         df = reader.schema(full).parquet(*paths)
     elif fmt == "csv":
-        df = reader.options(**_CSV_OPTIONS).option("multiLine", "true").schema(full).csv(*paths)
+        df = reader.options(**_CSV_OPTIONS).option("multiLine", "true").schema(full).csv(paths)
     else:
         raise ValueError(f"unknown snapshot format {fmt!r}")
     return df.select(*[F.col(f.name) for f in full.fields])
@@ -122,14 +122,15 @@ def write_split_snapshot(df: DataFrame, root: str, report: str, run_date=None,
                          by: str = "worker") -> str:
     """Save a report split by ``by`` (one folder per value) under ``<root>/<report>_by_<by>``.
 
-    The layout is ``<root>/<report>_by_<by>/run_date=<d>/<by>=<value>``; a NULL
-    value gets Spark's default partition folder and reads back as NULL.
-    Rows are not repartitioned by value first, so a value holding a large
-    share of the rows is still written by many tasks.  A same-day rerun
-    replaces the whole dated folder.
+    The layout is ``<root>/<report>_by_<by>/run_date=<d>/split=<value>``.  The
+    files keep the column itself, so NULL and empty text stay apart although
+    they share a folder.  Rows are gathered by value, about one file each; a
+    value holding a large share of the rows is split over many tasks.  A
+    same-day rerun replaces the whole dated folder.
     """
     path = snapshot_path(root, f"{report}_by_{by}", run_date, df.sparkSession)
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    (df.withColumn("split", F.col(by)).hint("rebalance", "split")
+     .write.mode("overwrite").partitionBy("split").parquet(path))
     return path
 
 
@@ -142,7 +143,4 @@ def read_split_snapshot(spark: SparkSession, root: str, report: str, run_date=No
     if wanted not in dates:
         return spark.createDataFrame([], schema)
     path = f"{root.rstrip('/')}/{name}/run_date={wanted}"
-    rest = [f for f in schema.fields if f.name != by]
-    typed = T.StructType(rest + [T.StructField(by, T.StringType())])
-    return (spark.read.option("basePath", path).schema(typed).parquet(path)
-            .select(*[F.col(f.name) for f in schema.fields]))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

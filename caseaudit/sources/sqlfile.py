@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGED_SQL = Path(__file__).resolve().parent.parent / "plans"
-
 
 def read_query_text(spark: SparkSession, path: str) -> str:
     """The query text of a UTF-8 file; invalid UTF-8 or an unreadable file raises.
@@ -22,23 +20,25 @@ def read_query_text(spark: SparkSession, path: str) -> str:
     return bytes(row["content"]).decode("utf-8")
 
 
-def run_sql_file(spark: SparkSession, path: str, tables: Mapping[str, DataFrame],
-                 args: Mapping[str, object] | None = None) -> DataFrame:
-    """Run the Spark SQL query in ``path`` against ``tables``, registered as temporary views.
+def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame],
+            args: Mapping[str, object] | None = None) -> DataFrame:
+    """Run a Spark SQL query against ``tables``, registered as temporary views.
 
     Named parameters in ``args`` are bound as values (``:name`` markers),
-    never pasted into the text.  Parsing and analysis happen here, so a file
-    that does not hold a valid query fails before any row is produced.
+    never pasted into the text.  Parsing and analysis happen here, so text
+    that is not a valid query fails before any row is produced.
     """
-    text = read_query_text(spark, path).strip().rstrip(";")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args) if args else None)
+    return spark.sql(text.strip().rstrip(";"), args=dict(args) if args else None)
+
+
+def run_sql_file(spark: SparkSession, path: str, tables: Mapping[str, DataFrame],
+                 args: Mapping[str, object] | None = None) -> DataFrame:
+    """Run the Spark SQL query stored in the file ``path`` (see ``run_sql``)."""
+    return run_sql(spark, read_query_text(spark, path), tables, args)
 
 
 def packaged_query(name: str) -> str:
-    """Path of a report query shipped with the library, such as ``time_registration_only``."""
-    path = PACKAGED_SQL / f"{name}.sql"
-    if not path.exists():
-        raise FileNotFoundError(path)
-    return str(path)
+    """Text of a report query shipped with the library, such as ``time_registration_only``."""
+    return files("caseaudit.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")

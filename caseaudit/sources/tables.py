@@ -89,7 +89,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType, *
                              upperBound=upper_bound, numPartitions=num_partitions,
                              properties=dict(options))
     else:
-        df = spark.read.jdbc(url, table, properties=dict(options))
+        raise ValueError("name a partition_column or predicates, so that more than one task reads the table")
     return conform(df, schema, table)
 
 

@@ -41,7 +41,8 @@ def test_flagship_scans_tasks_once(spark, data_root):
 def test_hot_key_join_is_split(spark):
     """A case holding a third of all task rows: the join is split by adaptive execution, results exact."""
     from pyspark.sql import functions as F
-    from caseaudit.operators.relations import join_case_tasks, left_join_undated
+    from caseaudit.operators.relations import join_case_tasks, left_join_undated, orphans
+    from caseaudit.plans.backlog import unstarted_open_tasks
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -66,7 +67,10 @@ def test_hot_key_join_is_split(spark):
         cases = keys.unionByName(spark.createDataFrame([("HOT",)], "case_id string")).select(
             "case_id", F.lit("S-1").alias("case_no"), F.lit(None).cast("timestamp_ntz").alias("case_date"),
             F.lit("t").alias("title"), F.lit("s").alias("state"), F.lit("w").alias("worker"))
-        for df in (join_case_tasks(cases, tasks), left_join_undated(cases, tasks)):
+        eligible = cases.groupBy("case_id").agg(F.max("title")).select("case_id")
+        strangers = cases.withColumn("case_id", F.concat(F.lit("other "), "case_id"))
+        for df in (join_case_tasks(cases, tasks), left_join_undated(cases, tasks),
+                   orphans(tasks, strangers), unstarted_open_tasks(tasks, eligible)):
             assert len(df.collect()) == n
             final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
             assert "skew=true" in final, final
@@ -78,23 +82,6 @@ def test_hot_key_join_is_split(spark):
                 spark.conf.set(k, v)
 
 
-def test_repeated_rows_spread_over_sort_partitions(spark):
-    from pyspark.sql import functions as F
-    from caseaudit.plans.backlog import sort_report
-    from caseaudit.schemas import REPORT
-    same = ("S-1", None, None, None, "a", "t", "Byg", "w", "Oplyst")
-    rows = spark.createDataFrame([same] * 3000 + [("S-2",) + same[1:]] * 10, REPORT)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        ordered = sort_report(rows.repartition(8))
-        sizes = ordered.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
-        assert max(r["count"] for r in sizes) < 1500
-        got = [r["case_no"] for r in ordered.collect()]
-        assert got == ["S-1"] * 3000 + ["S-2"] * 10
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-
-
 @pytest.mark.parametrize("name", ["time_registration_only", "report_membership", "backlog_by_worker",
                                   "backlog_by_case_type", "unstarted_open_tasks", "left_join_undated",
                                   "orphan_tasks", "approx_distinct_workers_by_case_type"])

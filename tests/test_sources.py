@@ -121,7 +121,7 @@ def test_sql_file_failures(spark, out_dir):
         run_sql_file(spark, latin, {})
     with pytest.raises(Exception):
         run_sql_file(spark, f"{out_dir}/missing.sql", {})
-    assert packaged_query("time_registration_only").endswith(".sql")
+    assert "SELECT" in packaged_query("time_registration_only").upper()
 
 
 def test_date_slices_cover_every_row_once(spark):

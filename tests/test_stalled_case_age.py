@@ -35,6 +35,7 @@ r AS (SELECT case_id, min(case_date) AS registered FROM cases GROUP BY case_id)
 SELECT e.case_id, a.last_activity, coalesce(a.last_activity, r.registered) AS quiet_since,
        CAST(DATE '2024-06-30' - CAST(coalesce(a.last_activity, r.registered) AS DATE) AS INTEGER) AS quiet_days
 FROM e LEFT JOIN a ON a.case_id = e.case_id LEFT JOIN r ON r.case_id = e.case_id
+WHERE r.registered IS NULL OR r.registered < TIMESTAMP '2024-07-01'
 """
 
 
