@@ -20,6 +20,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def let(value: Column, body) -> Column:
+    """``body`` of ``value``, with ``value`` computed once per row however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` to the cluster's shared folder; return the table read back and its path.
 

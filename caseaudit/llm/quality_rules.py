@@ -16,7 +16,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import stage, staging, words
+from caseaudit.llm.common import let, stage, staging, words
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -43,16 +43,11 @@ def _ratio(name: str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of ``value``, with ``value`` computed once per row."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(word_list: Column) -> Column:
     """Words inside a window of ``WINDOW`` words that occurs twice or more in the text."""
     def covered(hashes):
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        again = _let(placed, lambda s: F.filter(s, lambda x, i: (
+        again = let(placed, lambda s: F.filter(s, lambda x, i: (
             ((i > 0) & (F.get(s, i - 1)["h"] == x["h"])) |
             F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)))))
         places = F.array_sort(F.transform(again, lambda x: x["i"]))
@@ -65,8 +60,8 @@ def _repeated_words(word_list: Column) -> Column:
                            lambda i: F.xxhash64(F.slice(ws, i, WINDOW)))
 
     none = F.lit(0).cast("bigint")
-    return _let(word_list, lambda ws: F.when(F.size(ws) <= WINDOW, none).otherwise(
-        _let(of_windows(ws), lambda hs: F.when(
+    return let(word_list, lambda ws: F.when(F.size(ws) <= WINDOW, none).otherwise(
+        let(of_windows(ws), lambda hs: F.when(
             F.size(F.array_distinct(hs)) == F.size(hs), none).otherwise(covered(hs)))))
 
 

@@ -18,7 +18,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import stage
+from caseaudit.llm.common import let, stage
 
 
 @dataclass(frozen=True)
@@ -89,10 +89,9 @@ def trigram_query(rule: Rule) -> list[frozenset[str]]:
 
 def postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: ``trigram`` and ``doc_id`` for each document containing it, in any letter case."""
-    found = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return (documents.select("doc_id", F.lower("text").alias("lower"))
-            .select("doc_id", found.alias("trigrams")).where(F.size("trigrams") > 0)
-            .select("doc_id", F.explode("trigrams").alias("trigram")))
+    found = let(F.lower("text"), lambda lower: F.filter(
+        F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(lower, trigram)))
+    return documents.select("doc_id", F.explode(found).alias("trigram"))
 
 
 def candidates(documents: DataFrame, rules=RULES) -> DataFrame:
