@@ -25,14 +25,26 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back; Spark drops the shuffle files of the finished write at once."""
+    spark = df.sparkSession
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` to the cluster's shared folder; return the table read back and its path.
 
     The written table cuts the lineage and survives lost executors.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
+    return _write(df, path), path
 
 
 @contextmanager
@@ -46,8 +58,7 @@ def staging(spark: SparkSession):
     def put(df: DataFrame, purpose: str) -> DataFrame:
         path = scratch_path(spark, purpose)
         made.append(path)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return _write(df, path)
 
     try:
         yield put
