@@ -65,9 +65,6 @@ class Rule:
 def value_test(c: Column, kind: str, values: Sequence[str], case_sensitive: bool = False) -> Column:
     if kind == "equals":
         return equals_any(c, values, case_sensitive)
-    if len(literals) > _LONG_LIST and kind in KINDS:
-        test = Column.contains if kind == "contains" else Column.startswith
-        return F.exists(F.array(*literals), lambda value: test(folded, value))
     if kind == "contains":
         return contains_any(c, values, case_sensitive)
     if kind == "starts_with":

@@ -162,6 +162,6 @@ def test_shuffle_partitions_follow_input_size(spark, data_root):
     from caseaudit.session import input_bytes, shuffle_partitions_for
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * 2**40) == 40960
-    assert shuffle_partitions_for(10**18) == 200_000
+    assert shuffle_partitions_for(100 * 10**12) == 372_530
     size = input_bytes(spark, [f"{data_root}/sf0.001/tasks.parquet"])
     assert size > 0

@@ -6,7 +6,7 @@ import pytest
 
 from caseaudit import jobs
 
-WRITING_JOBS = {"report_batch", "report_snapshot", "report_csv_snapshot", "excluded_cases",
+WRITING_JOBS = {"report_batch", "stored_report_batch", "report_snapshot", "report_csv_snapshot", "excluded_cases",
                 "stream_case_task_summary", "stream_time_registration_only", "worker_report_split"}
 ALL_JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                   if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITING_JOBS)

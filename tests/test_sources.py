@@ -181,7 +181,7 @@ def test_split_snapshot_round_trip(spark, out_dir):
     assert dict(back.dtypes)["worker"] == "string"
     assert bag(back.collect()) == bag(df.collect())
     folders = sorted(os.listdir(f"{out_dir}/r_by_worker/run_date=20240305"))
-    assert "worker=sb1000" in folders and "worker=1234" in folders
+    assert "split=sb1000" in folders and "split=1234" in folders
     SN.write_split_snapshot(df.limit(0), out_dir, "r", "20240305")
     assert SN.read_split_snapshot(spark, out_dir, "r", "20240305").count() == 0
 
