@@ -2,8 +2,9 @@
 
 An exact set-similarity join on each line's distinct words.  Words are put in
 order of rarity over the whole corpus.  Two similar lines must then share one
-of their first, rarest words, so only those few are joined on, and the length
-and position filters discard most pairs before the word sets are compared.
+of their first, rarest words, so only those few are joined on.  The lines'
+lengths, the word's place and 128 parity bits of each line's words discard
+nearly all other pairs inside the join, before the word sets are compared.
 
 Removal needs one earlier match per line, not all pairs.  So lines are first
 compared with the earliest line that shares a rare word; only lines this
@@ -46,19 +47,30 @@ def _identity() -> tuple[Column, Column]:
             F.xxhash64("text").alias("version"))
 
 
-def _lines(keyed: DataFrame, levels: Column) -> DataFrame:
-    """Every line with words, as the ``ids`` of its distinct words, rarest first."""
-    def identify(word):
-        # The hash, its leading bits replaced by the word's level.
-        rest = 64 - _LEVEL_BITS
-        return F.transform(F.array(F.xxhash64(word)), lambda h: F.shiftleft(
-            F.ascii(F.substring(levels, F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int") + 1, F.lit(1))
-                    .cast("string")).cast("bigint") - (1 << (_LEVEL_BITS - 1)), rest)
-            .bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1))))[0]
+def _hashes(line: Column) -> Column:
+    """The distinct words of a line as hashes."""
+    return F.array_distinct(F.transform(words(line), lambda word: F.xxhash64(word)))
 
-    return (keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .select(*_PLACE, F.array_distinct(words("text")).alias("words")).where(F.size("words") > 0)
-            .select(*_PLACE, F.sort_array(F.transform("words", identify)).alias("ids")))
+
+def _by_rarity(hashes: Column, levels: Column) -> Column:
+    """The hashes with their leading bits replaced by the word's level, rarest first."""
+    rest = 64 - _LEVEL_BITS
+
+    def ranked(h: Column) -> Column:
+        at = F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int") + 1
+        level = F.ascii(F.substring(levels, at, F.lit(1)).cast("string")).cast("bigint")
+        return (F.shiftleft(level - (1 << (_LEVEL_BITS - 1)), rest)
+                .bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1))))
+
+    return F.sort_array(F.transform(hashes, ranked))
+
+
+def _parity(ids: Column | str, half: int) -> Column:
+    """64 bits, each telling whether an odd number of the line's words fall on it; two halves share the words."""
+    mine = F.filter(ids, lambda x: x.bitwiseAND(F.lit(64)) == 64 * half)
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(mine, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
@@ -66,47 +78,34 @@ def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
 
 
-def _possible(similarity: float) -> Column:
-    """Length and position filters for lines that share the words at places ``at`` and ``other_at``.
+def _possible(other: str, similarity: float) -> Column:
+    """Whether a line and the one in column ``other`` can be similar, given a word at ``at`` in both.
 
-    Before the shared word at most the shorter beginning is common, after it the shorter rest.
+    If that is the first word they share, all other common words follow it.
+    Parity bits differ in at most as many places as the lines have words that
+    are not common.
     """
-    n, other = F.col("n"), F.col("other_n")
-    most = F.least("at", "other_at") + F.least(n - F.col("at"), other - F.col("other_at"))
-    return ((other >= similarity * n - 1e-9) & (n >= similarity * other - 1e-9)
-            & (most >= _overlap_needed(n, other, similarity)))
-
-
-def _promising(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose rarest words, all that is known of them, still allow enough common words."""
-    known = classes.select("first", "n", "prefix")
-    both = (pairs.select("key", "first", "other_first").distinct().join(known, "first")
-            .join(known.toDF("other_first", "other_n", "other_prefix"), "other_first"))
-    # Up to this word in the common order the words of both lines are known.
-    end = F.least(F.element_at("prefix", -1), F.element_at("other_prefix", -1))
-    both = both.withColumn("end", end).withColumns({
-        "mine": F.filter("prefix", lambda x: x <= F.col("end")),
-        "theirs": F.filter("other_prefix", lambda x: x <= F.col("end"))})
-    most = F.size(F.array_intersect("mine", "theirs")) + F.least(
-        F.col("n") - F.size("mine"), F.col("other_n") - F.size("theirs"))
-    return (both.where(most >= _overlap_needed(F.col("n"), F.col("other_n"), similarity))
-            .select("key", "first", "other_first"))
-
-
-def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, levels: Column, similarity: float,
-              put) -> DataFrame:
-    """The ``key`` of each pair (``first``, ``other_first`` places) whose word sets are similar enough."""
-    pairs = put(_promising(pairs, classes, similarity), "line-pairs")
-    ends = pairs.select("key", "first", "other_first", F.explode(F.array("first", "other_first")).alias("place"))
-    wanted = put(ends.select("place.*").distinct(), "line-places")
-    texts = keyed.join(wanted.select("doc", "version").distinct(), ["doc", "version"], "left_semi").distinct()
-    sets = put(_lines(texts, levels).join(wanted, _PLACE, "left_semi")
-               .select(F.struct(*_PLACE).alias("place"), "ids"), "line-words")
-    both = (pairs.join(sets.toDF("first", "ids"), "first")
-            .join(sets.toDF("other_first", "other_ids"), "other_first"))
-    common = F.size(F.array_intersect("ids", "other_ids"))
-    return put(both.where(common >= _overlap_needed(F.size("ids"), F.size("other_ids"), similarity))
-               .select("key").distinct(), "matched-lines")
+    n, m = F.col("n"), F.col(f"{other}.n")
+    needed = _overlap_needed(n, m, similarity)
+    differing = sum((F.bit_count(F.col(half).bitwiseXOR(F.col(f"{other}.{half}"))) for half in ("low", "high")),
+                    F.lit(0))
+    return ((m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
+            & (F.least(n - F.col("at"), m - F.col(f"{other}.at")) >= needed) & (differing <= n + m - 2 * needed))
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, similarity: float, put) -> DataFrame:
+    """The ``id`` of each pair (``id``, ``other_id``) whose word sets are similar enough."""
+    pairs = put(pairs.distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    wanted = put(ids.join(classes, "id").select("id", "first.*"), "line-places")
+    texts = keyed.join(wanted.select("doc", "version").distinct(), ["doc", "version"], "left_semi")
+    lines = texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    sets = put(lines.join(wanted, _PLACE).select("id", _hashes(F.col("text")).alias("words"))
+               .dropDuplicates(["id"]), "line-words")
+    both = pairs.join(sets, "id").join(sets.toDF("other_id", "other_words"), "other_id")
+    common = F.size(F.array_intersect("words", "other_words"))
+    return put(both.where(common >= _overlap_needed(F.size("words"), F.size("other_words"), similarity))
+               .select("id").distinct(), "matched-lines")
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -119,36 +118,43 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     levels = _rarity_levels(documents)
     n = F.size("ids")
     prefix = F.slice("ids", 1, (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
+    entry = ["id", "n", "at", "low", "high"]
     with staging(documents.sparkSession) as put:
-        lines = put(_lines(keyed, levels).select(
-            *_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
-            prefix.alias("prefix")), "lines")
-        # Lines with equal word sets are one class, represented by the earliest.
-        classes = put(lines.groupBy("key").agg(
-            F.min(F.struct(*_PLACE)).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-            F.count("*").alias("lines")), "line-classes")
-        rare = classes.select("key", "first", "n", F.posexplode("prefix").alias("at", "word"))
-        leaders = put(rare.groupBy("word").agg(
-            F.min(F.struct("first", "n", "at")).alias("leader"), F.count("*").alias("sharing"))
-            .where("sharing > 1"), "leaders")
-        near = (rare.join(leaders, "word").where(F.col("first") > F.col("leader.first"))
-                .select("key", "first", "n", "at", F.col("leader.first").alias("other_first"),
-                        F.col("leader.n").alias("other_n"), F.col("leader.at").alias("other_at"))
-                .where(_possible(similarity)))
-        matched = _verified(near, classes, keyed, levels, similarity, put)
-        # What is left meets every earlier line that shares a rare word.
-        crowded = leaders.where("sharing > 2").select("word", F.col("leader.first").alias("leader"))
-        crowd = put(rare.join(crowded, "word").where(F.col("first") > F.col("leader")), "crowded-lines")
-        # Similar lines are of neighbouring length classes, which splits the crowds.
-        length_class = F.floor(F.log("n") / -log(similarity))
-        others = crowd.select("word", F.col("first").alias("other_first"), F.col("n").alias("other_n"),
-                              F.col("at").alias("other_at"),
-                              F.explode(F.array(*[length_class + i for i in (-1, 0, 1)])).alias("class"))
-        unmatched = put(crowd.join(matched, "key", "left_anti").withColumn("class", length_class), "unmatched-lines")
-        rest = unmatched.join(others, ["word", "class"]).where(
-            (F.col("first") > F.col("other_first")) & _possible(similarity))
-        matched = matched.union(_verified(rest, classes, keyed, levels, similarity, put)).withColumn("near", F.lit(True))
-        repeated = (classes.join(matched, "key", "left").where("near OR lines > 1")
+        lines = put(
+            keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+            .select(*_PLACE, _hashes(F.col("text")).alias("ids")).where(F.size("ids") > 0)
+            .select(*_PLACE, _by_rarity(F.col("ids"), levels).alias("ids"))
+            .select(*_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
+                    prefix.alias("prefix"), _parity("ids", 0).alias("low"), _parity("ids", 1).alias("high")), "lines")
+        # Lines with equal word sets are one class, represented by the earliest; ids follow the lines' order.
+        same = [F.first(c).alias(c) for c in ("n", "prefix", "low", "high")]
+        classes = put(
+            lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
+            .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
+        rare = classes.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
+        leaders = put(rare.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias("sharing"))
+                      .where("sharing > 1"), "leaders")
+        shared = put(rare.join(leaders, "word"), "shared-words")
+        later = shared.where(F.col("id") > F.col("leader.id"))
+        near = later.where(_possible("leader", similarity)).select("id", F.col("leader.id").alias("other_id"))
+        matched = _verified(near, classes, keyed, similarity, put)
+        # What is left meets every earlier line that shares a rare word.  Length classes split the crowds:
+        # a line meets those from its shortest to its longest possible partner, given the word's place.
+        def length_class(length: Column) -> Column:
+            return F.floor(F.log(length) / (-2 * log(similarity)))
+
+        longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
+        reached = F.sequence(length_class(F.col("n") * similarity - 1e-6),
+                             length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6))
+        others = shared.where("sharing > 2").select("word", F.struct(*entry).alias("other"),
+                                                    F.explode(reached).alias("class"))
+        left = (later.where("sharing > 2").join(matched, "id", "left_anti")
+                .select("word", *entry, length_class(F.col("n")).alias("class")))
+        rest = left.join(others, ["word", "class"]).where(
+            (F.col("id") > F.col("other.id")) & _possible("other", similarity))
+        matched = matched.union(_verified(rest.select("id", F.col("other.id").alias("other_id")),
+                                          classes, keyed, similarity, put)).withColumn("near", F.lit(True))
+        repeated = (classes.join(matched, "id", "left").where("near OR lines > 1")
                     .select("key", "first", F.coalesce("near", F.lit(False)).alias("near")))
         removed, _ = stage(
             lines.join(repeated, "key").where(F.col("near") | (F.struct(*_PLACE) > F.col("first")))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -135,3 +136,30 @@ def test_toxicity_is_learned_without_clean_labels(spark):
     assert np.mean(right) > 0.97
     none = toxicity.train(documents, labels.limit(0))
     assert toxicity.score(spark.createDataFrame([(1, None)], documents.schema), none).first().score < 0.01
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    # Made-up lines: variants of a few templates, with frequent and rare words.
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(12)]
+    templates = [[rng.choice(common) if rng.random() < 0.4 else f"r{t}x{i}"
+                  for i in range(rng.choice((1, 4, 9, 30, 150)))] for t in range(25)]
+
+    def line():
+        found = list(rng.choice(templates))
+        for _ in range(rng.choice((0, 0, 1, 2, len(found) // 7))):
+            found[rng.randrange(len(found))] = rng.choice(common + [f"n{rng.randrange(400)}"])
+        return " ".join(found[:rng.choice((len(found), len(found), 1 + len(found) * 9 // 10))])
+
+    docs = [(i, "\n".join(line() for _ in range(rng.randrange(1, 6)))) for i in range(220)]
+    seen, expected = [], {}
+    for doc_id, text in docs:
+        kept = []
+        for one in text.split("\n"):
+            mine = set(one.split())
+            if not any(len(mine & s) * 5 >= 4 * len(mine | s) for s in seen):
+                kept.append(one)
+            seen.append(mine)
+        expected[doc_id] = "\n".join(kept)
+    frame = spark.createDataFrame(docs, "doc_id BIGINT, text STRING")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame).collect()} == expected
