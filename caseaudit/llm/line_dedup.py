@@ -95,17 +95,18 @@ def _possible(other: str, similarity: float) -> Column:
 
 def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, similarity: float, put) -> DataFrame:
     """The ``id`` of each pair (``id``, ``other_id``) whose word sets are similar enough."""
-    pairs = put(pairs.distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-    wanted = put(ids.join(classes, "id").select("id", "first.*"), "line-places")
-    texts = keyed.join(wanted.select("doc", "version").distinct(), ["doc", "version"], "left_semi")
-    lines = texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    sets = put(lines.join(wanted, _PLACE).select("id", _hashes(F.col("text")).alias("words"))
-               .dropDuplicates(["id"]), "line-words")
-    both = pairs.join(sets, "id").join(sets.toDF("other_id", "other_words"), "other_id")
-    common = F.size(F.array_intersect("words", "other_words"))
-    return put(both.where(common >= _overlap_needed(F.size("words"), F.size("other_words"), similarity))
-               .select("id").distinct(), "matched-lines")
+    with staging(keyed.sparkSession) as put_briefly:
+        pairs = put_briefly(pairs.distinct(), "line-pairs")
+        ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+        wanted = put_briefly(ids.join(classes, "id").select("id", "first.*"), "line-places")
+        texts = keyed.join(wanted.select("doc", "version").distinct(), ["doc", "version"], "left_semi")
+        lines = texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        sets = put_briefly(lines.join(wanted, _PLACE).select("id", _hashes(F.col("text")).alias("words"))
+                           .dropDuplicates(["id"]), "line-words")
+        both = pairs.join(sets, "id").join(sets.toDF("other_id", "other_words"), "other_id")
+        common = F.size(F.array_intersect("words", "other_words"))
+        needed = _overlap_needed(F.size("words"), F.size("other_words"), similarity)
+        return put(both.where(common >= needed).select("id").distinct(), "matched-lines")
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -132,12 +133,16 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
             lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
             .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
         rare = classes.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
-        leaders = put(rare.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias("sharing"))
-                      .where("sharing > 1"), "leaders")
-        shared = put(rare.join(leaders, "word"), "shared-words")
-        later = shared.where(F.col("id") > F.col("leader.id"))
-        near = later.where(_possible("leader", similarity)).select("id", F.col("leader.id").alias("other_id"))
-        matched = _verified(near, classes, keyed, similarity, put)
+        with staging(documents.sparkSession) as put_briefly:
+            leaders = put_briefly(
+                rare.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias("sharing"))
+                .where("sharing > 1"), "leaders")
+            near = (F.col("id") > F.col("leader.id")) & _possible("leader", similarity)
+            shared = put(rare.join(leaders, "word").select(
+                "word", *entry, F.col("leader.id").alias("leader_id"), near.alias("near"),
+                (F.col("sharing") > 2).alias("crowded")).where("near OR crowded"), "shared-words")
+        matched = _verified(shared.where("near").select("id", F.col("leader_id").alias("other_id")),
+                            classes, keyed, similarity, put)
         # What is left meets every earlier line that shares a rare word.  Length classes split the crowds:
         # a line meets those from its shortest to its longest possible partner, given the word's place.
         def length_class(length: Column) -> Column:
@@ -146,9 +151,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
         reached = F.sequence(length_class(F.col("n") * similarity - 1e-6),
                              length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6))
-        others = shared.where("sharing > 2").select("word", F.struct(*entry).alias("other"),
-                                                    F.explode(reached).alias("class"))
-        left = (later.where("sharing > 2").join(matched, "id", "left_anti")
+        others = shared.where("crowded").select("word", F.struct(*entry).alias("other"),
+                                                F.explode(reached).alias("class"))
+        left = (shared.where("crowded AND id > leader_id").join(matched, "id", "left_anti")
                 .select("word", *entry, length_class(F.col("n")).alias("class")))
         rest = left.join(others, ["word", "class"]).where(
             (F.col("id") > F.col("other.id")) & _possible("other", similarity))
