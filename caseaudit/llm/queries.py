@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseaudit.llm import (
-    decontaminate, host_trust, line_dedup, packing, quality_rules, secret_scan, simhash, token_shards,
-    toxicity, web_archive)
+    decontaminate, hard_negatives, host_trust, line_dedup, line_quality, packing, quality_rules, secret_scan,
+    simhash, token_shards, toxicity, web_archive, whitening)
 from caseaudit.session import scratch_path
 
 # Documents scored at or above this are called toxic.
 TOXIC = 0.3
+# Documents scored at or above this are called good.
+GOOD = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,9 +30,9 @@ def token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_shards.packed_sequences(_table(spark, tables_dir, "documents"))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """The quarter of documents whose labels are kept for judging a classifier, never for fitting it."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(parts: int = 4, part: int = 2) -> Column:
+    """One of ``parts`` parts of the documents: its labels judge a classifier and never fit it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
@@ -92,3 +94,30 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without the lines that an earlier line resembles."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(documents)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score from its lines, with whether its label was held out."""
+    documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    judged = held_out(5, 0)
+    model = line_quality.train(documents.where(~judged), labels.where(~judged))
+    return line_quality.score(documents, model).select(
+        "doc_id", judged.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def _whole_numbers(scale: int, shift: int = 0) -> Column:
+    return F.transform("embedding", lambda c: F.floor(scale * c.cast("double")) + shift)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first uncorrelated components, each of variance 1."""
+    usable = whitening.usable_vectors(_table(spark, tables_dir, "embeddings"))
+    return whitening.whiten(usable.select("vec_id", _whole_numbers(64, 1_000_000).alias("embedding")))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; some labels are shifted, so that labels have noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    usable = whitening.usable_vectors(_table(spark, tables_dir, "embeddings"))
+    return hard_negatives.mine(usable.select(F.col("vec_id").alias("id"), label.alias("label"),
+                                             _whole_numbers(256).alias("x")), F.col("id") % 100 == 0)
