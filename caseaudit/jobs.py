@@ -22,16 +22,20 @@ from caseaudit.functions.text import trim_spaces
 from caseaudit.operators import profile as P
 from caseaudit.operators import relations as R
 from caseaudit.operators import rules as RU
+from caseaudit.plans import addresses
 from caseaudit.plans import audits as A
 from caseaudit.plans import backlog as B
+from caseaudit.plans import history, task_changes
 from caseaudit.plans.batch import run_reports, run_stored_reports
 from caseaudit.schemas import KEY, REPORT_COLUMNS, TABLES
 from caseaudit.session import scratch_path
+from caseaudit.sources.extracts import extract_counts, write_extract
 from caseaudit.sources.snapshots import (
     read_csv_snapshot, read_snapshots, read_split_snapshot, write_csv_snapshot, write_snapshot,
     write_split_snapshot)
 from caseaudit.sources.sqlfile import packaged_query, run_sql, run_sql_file
 from caseaudit.sources.tables import read_case_tables, read_parquet
+from caseaudit.streaming import case_activity
 from caseaudit.streaming import task_stream as S
 
 
@@ -422,9 +426,22 @@ def report_batch(spark: SparkSession, tables_dir: str, output_root: str | None =
     return run_reports(spark, cases, info, tasks, root, run_date)
 
 
-def stored_report_batch(spark: SparkSession, tables_dir: str, reports, output_root: str | None = None,
+# Reports whose SQL comes with the library.
+PACKAGED_REPORTS = ("time_registration_only", "backlog_by_worker")
+
+
+def stored_report_batch(spark: SparkSession, tables_dir: str, reports=None, output_root: str | None = None,
                         run_date=None) -> DataFrame:
-    """Reports stored as (name, SQL file) pairs, each saved as a dated snapshot; rows and columns."""
+    """Reports stored as (name, SQL file) pairs, each saved as a dated snapshot; rows and columns.
+
+    Without ``reports``, those packaged with the library are run, from copies
+    in the shared folder.
+    """
+    if reports is None:
+        folder = scratch_path(spark, "caseaudit-stored-sql")
+        reports = [(name, f"{folder}/{name}") for name in PACKAGED_REPORTS]
+        for name, path in reports:
+            spark.createDataFrame([(packaged_query(name),)], "value STRING").coalesce(1).write.text(path)
     cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
     root = output_root or scratch_path(spark, "caseaudit-stored-reports")
     return run_stored_reports(spark, {"cases": cases, "case_info": info, "tasks": tasks}, reports, root, run_date)
@@ -476,3 +493,61 @@ def worker_report_split(spark: SparkSession, tables_dir: str, output_root: str |
     run_date = run_date_label(run_date, spark)
     write_split_snapshot(time_registration_only(spark, tables_dir), root, "time_registration_only", run_date)
     return read_split_snapshot(spark, root, "time_registration_only", run_date)
+
+
+def extract_case_tables(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                        run_date=None) -> DataFrame:
+    """The case tables copied to one dated extract for all reports of a run; row and key counts."""
+    tables = read_case_tables(spark, tables_dir)
+    return extract_counts(spark, write_extract(
+        spark, tables, output_root or scratch_path(spark, "caseaudit-extracts"), run_date))
+
+
+# The extracts hold deadlines on both sides of this day.
+OVERDUE_AS_OF = "2024-12-31"
+
+
+def overdue_cases(spark: SparkSession, tables_dir: str, run_date=OVERDUE_AS_OF) -> DataFrame:
+    """Eligible cases with unfinished tasks whose deadline has passed."""
+    cases, info, tasks = _tables(spark, tables_dir, "cases", "case_info", "tasks")
+    return B.overdue_cases(cases, info, tasks, run_date)
+
+
+def shared_address_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible cases that share an address, to handle them together or spot one registered twice."""
+    cases, info = _tables(spark, tables_dir, "cases", "case_info")
+    return addresses.shared_addresses(info, B.eligible_cases(cases, info))
+
+
+def backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases registered, closed and still open, per month and kind of case."""
+    return history.backlog_by_month(history.case_lifetimes(*_tables(spark, tables_dir, "cases", "case_info")))
+
+
+def processing_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from registration to decision, per kind of case and year of decision."""
+    return history.processing_times(history.case_lifetimes(*_tables(spark, tables_dir, "cases", "case_info")))
+
+
+# --- change feed -------------------------------------------------------------
+
+def current_tasks(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """The current tasks table, kept from the change feed and read back."""
+    root = output_root or scratch_path(spark, "caseaudit-current-tasks")
+    version = task_changes.apply_changes(*_tables(spark, tables_dir, "task_changes"), root)
+    return task_changes.read_version(spark, root, version)
+
+
+def time_registration_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When, and for how long, each case had nothing in progress but time registration."""
+    return task_changes.time_registration_periods(*_tables(spark, tables_dir, "task_changes"))
+
+
+def stream_case_activity(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Changes per case and week, counted while the change feed streams in."""
+    work = work or scratch_path(spark, "caseaudit-activity")
+    _tables(spark, tables_dir, "task_changes")  # a stream takes its schema as declared, so the files are checked first
+    stream = case_activity.read_change_stream(spark, f"{tables_dir.rstrip('/')}/task_changes[.]parquet",
+                                              STREAM_FILES_PER_BATCH)
+    case_activity.start_case_activity(stream, f"{work}/activity", f"{work}/checkpoint").awaitTermination()
+    return case_activity.case_activity(spark, f"{work}/activity")

@@ -87,9 +87,12 @@ def case_status(eligible: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def backlog_status(cases: DataFrame, info: DataFrame, tasks: DataFrame,
-                   rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False) -> DataFrame:
+                   rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False,
+                   measures: Sequence[Column] = (), due: Column | None = None) -> DataFrame:
     """Per eligible key: task counts (0 without tasks) and the three membership flags.
 
+    ``measures`` are further aggregates over the task column ``due``, as ``_due``.
+
     Planned as **one** aggregation: rule-passing case rows, open detail rows
     and all task rows are tagged with their source and task properties,
     unioned, and grouped by key once.  Eligibility (some passing case row and
@@ -97,7 +100,7 @@ def backlog_status(cases: DataFrame, info: DataFrame, tasks: DataFrame,
     shuffle; partial aggregation collapses each input partition's rows per
     key before it.  Equal to ``case_status(eligible_cases(...), task_summary(...))``.
     """
-    tagged = _tagged_rows(cases, info, tasks, rules, case_sensitive)
+    tagged = _tagged_rows(cases, info, tasks, rules, case_sensitive, due)
     c = F.col
     per_key = tagged.groupBy(KEY).agg(
         F.count_if(c("_source") == 0).alias("_passing_rows"),
@@ -107,12 +110,12 @@ def backlog_status(cases: DataFrame, info: DataFrame, tasks: DataFrame,
         F.count_if(c("_active") & c("_time_registration")).alias("time_registration_tasks"),
         F.count_if(c("_undated")).alias("undated_tasks"),
         F.count_if(c("_unstarted")).alias("unstarted_tasks"),
-        F.count_if(c("_unfinished")).alias("unfinished_tasks"))
+        F.count_if(c("_unfinished")).alias("unfinished_tasks"), *measures)
     eligible = per_key.where((c("_passing_rows") > 0) & (c("_open_rows") > 0))
-    return eligible.select(KEY, *SUMMARY_COUNTS).withColumns(membership_columns())
+    return eligible.drop("_passing_rows", "_open_rows").withColumns(membership_columns())
 
 
-def _tagged_rows(cases, info, tasks, rules, case_sensitive) -> DataFrame:
+def _tagged_rows(cases, info, tasks, rules, case_sensitive, due=None) -> DataFrame:
     no_flag = F.lit(None).cast("boolean")
     flags = ("_active", "_time_registration", "_undated", "_unstarted", "_unfinished")
     passing = (apply_rules(cases, rules, case_sensitive).where(F.col(KEY).isNotNull())
@@ -125,8 +128,8 @@ def _tagged_rows(cases, info, tasks, rules, case_sensitive) -> DataFrame:
         F.coalesce(is_time_registration(F.col("title"), case_sensitive), F.lit(False)).alias("_time_registration"),
         is_undated().alias("_undated"),
         is_unstarted().alias("_unstarted"),
-        is_unfinished().alias("_unfinished"))
-    return passing.unionByName(still_open).unionByName(task_rows)
+        is_unfinished().alias("_unfinished"), *([] if due is None else [due.alias("_due")]))
+    return passing.unionByName(still_open).unionByName(task_rows, allowMissingColumns=True)
 
 
 def report_keys(status: DataFrame, report: str) -> DataFrame:
@@ -263,6 +266,23 @@ def deadline_only_cases(status: DataFrame) -> DataFrame:
             .select(KEY, "unfinished_tasks"))
 
 
+def overdue_cases(cases: DataFrame, info: DataFrame, tasks: DataFrame, run_date=None,
+                  rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False) -> DataFrame:
+    """Eligible keys with unfinished tasks due before ``run_date`` (today by default).
+
+    ``days_overdue`` counts from the earliest such deadline; ``deadline_only``
+    marks the keys of ``deadline_only_cases``.
+    """
+    day = F.to_date(run_date_text(run_date), RUN_DATE_FORMAT)
+    due = F.col("due_date").cast("date")
+    overdue = F.when(is_unfinished() & (due < day), due)
+    status = backlog_status(cases, info, tasks, rules, case_sensitive, due=overdue, measures=[
+        F.count("_due").alias("overdue_tasks"), F.min("_due").alias("first_due_date")])
+    return status.where("overdue_tasks > 0").select(
+        KEY, "overdue_tasks", "first_due_date", F.datediff(day, "first_due_date").alias("days_overdue"),
+        (F.col("undated_tasks") == 0).alias("deadline_only"))
+
+
 def childless_cases(status: DataFrame) -> DataFrame:
     """Eligible keys without any task row."""
     return status.where(F.col("tasks") == 0).select(KEY)

@@ -36,6 +36,21 @@ TASKS = T.StructType([
     T.StructField("start_date", T.TimestampNTZType()),
 ])
 
+# A feed of changes to tasks: the task's values after each change.
+TASK_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("task_id", T.LongType()),
+    T.StructField("case_id", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("operation", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("finished_date", T.TimestampNTZType()),
+    T.StructField("due_date", T.TimestampNTZType()),
+    T.StructField("start_date", T.TimestampNTZType()),
+])
+
 AUDIT_RULES = T.StructType([
     T.StructField("rule_id", T.LongType()),
     T.StructField("column_name", T.StringType()),
@@ -48,6 +63,7 @@ TABLES = {
     "cases": CASES,
     "case_info": CASE_INFO,
     "tasks": TASKS,
+    "task_changes": TASK_CHANGES,
     "audit_rules": AUDIT_RULES,
 }
 
