@@ -8,8 +8,10 @@ Each report is then a filter of that one table, sorted and written to its
 own dated snapshot, so all reports agree even if the source tables change
 during the run, and a lost executor re-reads the staged table rather than
 recomputing from the source.  Writing the table costs one computation of
-the plan (a reliable RDD checkpoint would compute it twice); the staging
-folder, made by the run, is removed once the snapshots are written.
+the plan (a reliable RDD checkpoint would compute it twice).  The staging
+folder is removed once the snapshots are written.  Its place follows from
+the output root and run date, so what a killed run leaves there is replaced
+and removed by the next run for that day.
 Report rows leave the cluster only through the snapshots; the batch returns
 one row per report with its row count, read from the written snapshot.
 """
@@ -17,6 +19,7 @@ one row per report with its row count, read from the written snapshot.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from caseaudit.operators.rules import DEFAULT_RULES, Rule, excluded_rows
 from caseaudit.plans.backlog import (
     MEMBERSHIP_FLAGS, REPORTS, backlog_status, project_report, sort_report)
 from caseaudit.schemas import KEY, REPORT_COLUMNS
-from caseaudit.session import scratch_path
+from caseaudit.session import shared_dir
 from caseaudit.sources.files import remove_own_folder
 from caseaudit.sources.snapshots import complete_run_dates, snapshot_path, write_snapshot
 from caseaudit.sources.sqlfile import run_sql_file
@@ -48,6 +51,15 @@ def all_report_rows(cases: DataFrame, info: DataFrame, tasks: DataFrame,
     return project_report(pairs, carry=MEMBERSHIP_FLAGS)
 
 
+def staging_path(spark: SparkSession, root: str, label: str) -> str:
+    """Where the batch for ``root`` and a run date stages its rows, in the shared folder.
+
+    The setting itself is used, since a session's own checkpoint folder is new with every session.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{shared.rstrip('/')}/caseaudit-batch-{md5(root.rstrip('/').encode()).hexdigest()}-{label}"
+
+
 def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: DataFrame,
                 root: str, run_date=None, reports: Sequence[str] = REPORTS,
                 rules: Sequence[Rule] = DEFAULT_RULES, case_sensitive: bool = False,
@@ -62,10 +74,10 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
     ``collation`` (such as ``"da"``) the reports sort under that collation.
     """
     label = run_date_label(run_date, spark)
-    staging = scratch_path(spark, "caseaudit-batch")
+    staging = staging_path(spark, root, label)
     counts = []
     try:
-        all_report_rows(cases, info, tasks, rules, case_sensitive).write.parquet(staging)
+        all_report_rows(cases, info, tasks, rules, case_sensitive).write.mode("overwrite").parquet(staging)
         rows = spark.read.parquet(staging)
         for report in reports:
             shaped = sort_report(rows.where(F.col(f"in_{report}")).select(*REPORT_COLUMNS), collation)
@@ -73,7 +85,7 @@ def run_reports(spark: SparkSession, cases: DataFrame, info: DataFrame, tasks: D
             counts.append((report, label, spark.read.parquet(path).count()))
         if quarantine:
             write_snapshot(excluded_rows(cases, rules, case_sensitive), root, QUARANTINE, label)
-    finally:  # also when a write fails, so a rerun finds nothing to clean up
+    finally:
         remove_own_folder(spark, staging)
     return spark.createDataFrame(counts, "report STRING, run_date STRING, rows BIGINT")
 

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseaudit.schemas import TABLES
+from caseaudit.schemas import KEY, TABLES
 
 _INTEGRAL_ORDER = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _TABLE_NAME = re.compile(r"^(\[?[^.\[\]]+\]?\.){1,2}\[?[^.\[\]]+\]?$")
@@ -96,9 +97,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType, *
 def date_slices(column: str, start: str, end: str, slices: int) -> list[str]:
     """Predicates that split a table into ``slices`` ranges of a date or timestamp column.
 
-    For tables keyed by a UUID, which has no order to range over, slice by a
-    date instead.  The ranges are half-open and equally wide between ``start``
-    and ``end`` (ISO dates); the first also takes everything before ``start``
+    For columns with few NULLs.  The ranges are half-open and equally wide
+    between ``start`` and ``end`` (ISO dates); the first also takes everything before ``start``
     and NULLs, the last everything from its lower bound on, so together the
     predicates cover every row exactly once.  Pass them as ``predicates`` to
     ``read_jdbc``.
@@ -132,3 +132,40 @@ def read_case_tables(spark: SparkSession, tables_dir: str,
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         frames = list(pool.map(lambda n: read_parquet(spark, f"{base}/{n}.parquet", TABLES[n]), names))
     return dict(zip(names, frames))
+
+
+def key_slices(column: str, slices: int) -> list[str]:
+    """Predicates that split a table into ``slices`` ranges of a column of UUIDs held as text.
+
+    UUIDs are spread evenly, so the ranges are of like size, but for keys that
+    hold many rows.  Each row is in one range, given an order of text that
+    puts digits before letters; rows without a key are in the first.
+    """
+    if slices < 1:
+        raise ValueError("slices must be at least 1")
+    bounds = [f"'{(i << 32) // slices:08X}-0000-0000-0000-000000000000'" for i in range(1, slices)]
+    if not bounds:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL",
+            *[f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(bounds, bounds[1:])],
+            f"{column} >= {bounds[-1]}"]
+
+
+@dataclass(frozen=True)
+class Database:
+    """A connection (JDBC ``url`` and ``properties``) and the names of the case tables in it.
+
+    ``tables`` maps ``cases``, ``case_info`` and ``tasks`` to names of two or
+    three parts.  Each is read in ``slices`` parallel queries by ``case_id``.
+    """
+
+    url: str
+    tables: Mapping[str, str]
+    properties: Mapping[str, str] = field(default_factory=dict)
+    slices: int = 16
+
+
+def read_database(spark: SparkSession, source: Database) -> dict[str, DataFrame]:
+    """The case tables of a database, checked against their declared schemas."""
+    return {name: read_jdbc(spark, source.url, table, TABLES[name], properties=source.properties,
+                            predicates=key_slices(KEY, source.slices)) for name, table in source.tables.items()}

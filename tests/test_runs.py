@@ -54,15 +54,22 @@ def test_a_batch_that_fails_leaves_no_staging(spark, folder, out_dir, monkeypatc
     def fail(*_):
         raise OSError("disk full")
 
-    made = []
-    scratch = batch.scratch_path
-    monkeypatch.setattr(batch, "scratch_path", lambda *a: made.append(scratch(*a)) or made[-1])
+    staged = batch.staging_path(spark, out_dir, "20240305").removeprefix("file:")
     with monkeypatch.context() as broken:
         broken.setattr(batch, "write_snapshot", fail)
         with pytest.raises(OSError):
             jobs.report_batch(spark, folder, out_dir, "20240305")
+    assert not os.path.exists(staged)
+
+
+def test_a_rerun_removes_what_a_killed_batch_staged(spark, folder, out_dir, monkeypatch):
+    staged = batch.staging_path(spark, out_dir, "20240305").removeprefix("file:")
+    with monkeypatch.context() as killed:
+        killed.setattr(batch, "remove_own_folder", lambda *_: None)
+        jobs.report_batch(spark, folder, out_dir, "20240305")
+    assert os.path.exists(staged)
     assert all(r["rows"] > 0 for r in jobs.report_batch(spark, folder, out_dir, "20240305").collect())
-    assert len(made) == 2 and not any(os.path.exists(p) for p in made)
+    assert not os.path.exists(staged)
 
 
 def test_stored_reports_are_saved_by_name(spark, folder, out_dir):

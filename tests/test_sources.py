@@ -140,6 +140,18 @@ def test_date_slices_cover_every_row_once(spark):
         date_slices("case_date", "2025-01-01", "2015-01-01", 3)
 
 
+@pytest.mark.parametrize("slices", [1, 2, 3, 16])
+def test_key_slices_cover_every_row_once(spark, slices):
+    from caseaudit.sources.tables import key_slices
+    keys = [None, "", "00000000-0000-0000-0000-000000000000", "80000000-0000-0000-0000-000000000000",
+            "7FFFFFFF-FFFF-FFFF-FFFF-FFFFFFFFFFFF", "ffffffff-0000-0000-0000-000000000000", "not a key"]
+    keys += [f"{n:X}{n * 7 % 16:X}ABCDEF-1234" for n in range(16)] * 2
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id INT, case_id STRING")
+    parts = [[r.id for r in df.where(p).collect()] for p in key_slices("case_id", slices)]
+    assert len(parts) == slices and sorted(sum(parts, [])) == list(range(len(keys)))
+    assert max(map(len, parts)) <= 32 / slices + 7
+
+
 def test_csv_snapshot_with_danish_headings(spark, out_dir):
     from caseaudit.plans.backlog import DANISH_HEADINGS
     SN.write_csv_snapshot(_report_rows(spark, 2), out_dir, "r", "20240305", headings=DANISH_HEADINGS)
