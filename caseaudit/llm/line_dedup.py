@@ -3,42 +3,48 @@
 An exact set-similarity join on each line's distinct words.  Words are put in
 order of rarity over the whole corpus.  Two similar lines must then share one
 of their first, rarest words, so only those few are joined on.  The lines'
-lengths, the word's place and 128 parity bits of each line's words discard
+lengths, the word's place and twice 64 parity bits of each line's words discard
 nearly all other pairs inside the join, before the word sets are compared.
 
-Removal needs one earlier match per line, not all pairs.  So lines are first
-compared with the earliest line that shares a rare word; only lines this
-leaves unmatched meet the other earlier ones.  A large family of variants of
-one line is settled in the first pass, without all of its pairs.
+Removal needs one earlier match per line, not all pairs.  So where very many
+lines share a rare word, they are first compared with the earliest of them;
+only lines this leaves unmatched meet the other earlier ones.  A large family
+of variants of one line is settled in the first step, without all of its pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import stage, staging, words
+from caseaudit.llm.common import let, split_words, stage, staging
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hashed groups (a power of 2), which bounds what the order needs.
 _GROUP_BITS = 16
 _LEVEL_BITS = 7
+# A word that more lines share is crowded.
+CROWD = 100
+# The words are joined on in so many parts, one after the other, which divides the disk that the join needs.
+PASSES = 4
 _PLACE = ["doc", "version", "line"]
 
 
 def _rarity_levels(documents: DataFrame) -> Column:
-    """Per hashed group of words one byte, the higher the more frequent they are, as a constant."""
+    """Per hashed group of words the leading bits of their ranks, higher for frequent words, as a constant array."""
     half = _GROUP_BITS // 2
     group = F.shiftrightunsigned(F.xxhash64("word"), 64 - _GROUP_BITS).alias("id")
-    counts = documents.select(F.explode(words("text")).alias("word")).groupBy(group).count()
-    level = F.least(F.lit((1 << _LEVEL_BITS) - 1), F.floor(3 * F.log2(1 + F.coalesce("count", F.lit(0)))))
+    counts = documents.select(F.explode(split_words("text")).alias("word")).groupBy(group).count()
+    highest = (1 << _LEVEL_BITS) - 1
+    level = F.least(F.lit(highest), F.floor(3 * F.log2(1 + F.coalesce("count", F.lit(0))))) - (highest + 1) // 2
     every = documents.sparkSession.range(1 << _GROUP_BITS).join(counts, "id", "left")
     parts = (every.groupBy(F.shiftright("id", half).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("x")))).alias("all"))
-             .select("part", F.array_join(F.col("all.x"), "").alias("levels")).collect())
-    return F.lit(bytes.fromhex("".join(r["levels"] for r in sorted(parts))))
+             .agg(F.array_sort(F.collect_list(F.struct("id", F.shiftleft(level.cast("bigint"), 64 - _LEVEL_BITS).alias("x")))).alias("all"))
+             .select("part", F.array_join(F.col("all.x"), ",").alias("levels")).collect())
+    return F.split(F.lit(",".join(r["levels"] for r in sorted(parts))), ",").cast("array<bigint>")
 
 
 def _identity() -> tuple[Column, Column]:
@@ -49,7 +55,8 @@ def _identity() -> tuple[Column, Column]:
 
 def _hashes(line: Column) -> Column:
     """The distinct words of a line as hashes."""
-    return F.array_distinct(F.transform(words(line), lambda word: F.xxhash64(word)))
+    hashes = F.transform(split_words(line), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _by_rarity(hashes: Column, levels: Column) -> Column:
@@ -57,20 +64,17 @@ def _by_rarity(hashes: Column, levels: Column) -> Column:
     rest = 64 - _LEVEL_BITS
 
     def ranked(h: Column) -> Column:
-        at = F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int") + 1
-        level = F.ascii(F.substring(levels, at, F.lit(1)).cast("string")).cast("bigint")
-        return (F.shiftleft(level - (1 << (_LEVEL_BITS - 1)), rest)
+        return (F.get(levels, F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int"))
                 .bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1))))
 
     return F.sort_array(F.transform(hashes, ranked))
 
 
-def _parity(ids: Column | str, half: int) -> Column:
-    """64 bits, each telling whether an odd number of the line's words fall on it; two halves share the words."""
-    mine = F.filter(ids, lambda x: x.bitwiseAND(F.lit(64)) == 64 * half)
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(mine, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))))
+def _parity(ids: Column | str, part: int) -> Column:
+    """64 bits, each telling whether an odd number of the line's words fall on it, by the hashes' ``part``."""
+    one, mask = F.lit(1).cast("bigint"), F.lit(63 << 6 * part)
+    return F.aggregate(ids, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function(
+        "shiftleft", one, F.shiftright(x.bitwiseAND(mask), 6 * part).cast("int"))))
 
 
 def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
@@ -78,19 +82,19 @@ def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
 
 
-def _possible(other: str, similarity: float) -> Column:
-    """Whether a line and the one in column ``other`` can be similar, given a word at ``at`` in both.
+def _possible(similarity: float) -> Column:
+    """Whether line ``a`` can be similar to the earlier line ``b``, given a word at ``at`` in both.
 
     If that is the first word they share, all other common words follow it.
     Parity bits differ in at most as many places as the lines have words that
     are not common.
     """
-    n, m = F.col("n"), F.col(f"{other}.n")
+    n, m = F.col("a.n"), F.col("b.n")
     needed = _overlap_needed(n, m, similarity)
-    differing = sum((F.bit_count(F.col(half).bitwiseXOR(F.col(f"{other}.{half}"))) for half in ("low", "high")),
-                    F.lit(0))
-    return ((m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
-            & (F.least(n - F.col("at"), m - F.col(f"{other}.at")) >= needed) & (differing <= n + m - 2 * needed))
+    return ((F.col("a.id") > F.col("b.id")) & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
+            & (F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) <= n + m - 2 * needed)
+            & (F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high"))) <= n + m - 2 * needed)
+            & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= needed))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, similarity: float, put) -> DataFrame:
@@ -98,11 +102,12 @@ def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, similarity
     with staging(keyed.sparkSession) as put_briefly:
         pairs = put_briefly(pairs.distinct(), "line-pairs")
         ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-        wanted = put_briefly(ids.join(classes, "id").select("id", "first.*"), "line-places")
-        texts = keyed.join(wanted.select("doc", "version").distinct(), ["doc", "version"], "left_semi")
-        lines = texts.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        sets = put_briefly(lines.join(wanted, _PLACE).select("id", _hashes(F.col("text")).alias("words"))
-                           .dropDuplicates(["id"]), "line-words")
+        wanted = put_briefly(ids.join(classes, "id").groupBy("first.doc", "first.version").agg(
+            F.collect_list(F.struct("id", "first.line")).alias("wanted")), "line-places")
+        found = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+            w["id"].alias("id"), _hashes(F.get(lines, w["line"])).alias("words"))))
+        sets = put_briefly(keyed.join(wanted, ["doc", "version"]).select(F.inline(found)).dropDuplicates(["id"]),
+                           "line-words")
         both = pairs.join(sets, "id").join(sets.toDF("other_id", "other_words"), "other_id")
         common = F.size(F.array_intersect("words", "other_words"))
         needed = _overlap_needed(F.size("words"), F.size("other_words"), similarity)
@@ -119,7 +124,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     levels = _rarity_levels(documents)
     n = F.size("ids")
     prefix = F.slice("ids", 1, (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    entry = ["id", "n", "at", "low", "high"]
+    pair = [F.col("a.id").alias("id"), F.col("b.id").alias("other_id")]
+    possible = _possible(similarity)
     with staging(documents.sparkSession) as put:
         lines = put(
             keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -133,16 +139,21 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
             lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
             .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
         rare = classes.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
-        with staging(documents.sparkSession) as put_briefly:
-            leaders = put_briefly(
-                rare.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias("sharing"))
-                .where("sharing > 1"), "leaders")
-            near = (F.col("id") > F.col("leader.id")) & _possible("leader", similarity)
-            shared = put(rare.join(leaders, "word").select(
-                "word", *entry, F.col("leader.id").alias("leader_id"), near.alias("near"),
-                (F.col("sharing") > 2).alias("crowded")).where("near OR crowded"), "shared-words")
-        matched = _verified(shared.where("near").select("id", F.col("leader_id").alias("other_id")),
-                            classes, keyed, similarity, put)
+        crowds = put(rare.groupBy("word").agg(F.count("*").alias("sharing"), F.min("id").alias("leader"))
+                     .where(F.col("sharing") > CROWD).select("word", "leader"), "crowded-words")
+        few = rare.join(crowds, "word", "left_anti")
+        pairs = []
+        for n in range(PASSES):
+            part = few.where(F.pmod("word", F.lit(PASSES)) == n)
+            pairs.append(put(part.alias("a").join(part.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
+                             .select(*pair), "line-pairs"))
+        matched = _verified(reduce(DataFrame.union, pairs), classes, keyed, similarity, put)
+
+        crowded = put(rare.join(crowds, "word"), "shared-words")
+        leaders = crowded.where("id = leader")
+        near = crowded.alias("a").join(leaders.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
+        matched = matched.union(_verified(near.select(*pair), classes, keyed, similarity, put))
+
         # What is left meets every earlier line that shares a rare word.  Length classes split the crowds:
         # a line meets those from its shortest to its longest possible partner, given the word's place.
         def length_class(length: Column) -> Column:
@@ -151,14 +162,12 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
         reached = F.sequence(length_class(F.col("n") * similarity - 1e-6),
                              length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6))
-        others = shared.where("crowded").select("word", F.struct(*entry).alias("other"),
-                                                F.explode(reached).alias("class"))
-        left = (shared.where("crowded AND id > leader_id").join(matched, "id", "left_anti")
-                .select("word", *entry, length_class(F.col("n")).alias("class")))
-        rest = left.join(others, ["word", "class"]).where(
-            (F.col("id") > F.col("other.id")) & _possible("other", similarity))
-        matched = matched.union(_verified(rest.select("id", F.col("other.id").alias("other_id")),
-                                          classes, keyed, similarity, put)).withColumn("near", F.lit(True))
+        others = crowded.withColumn("class", F.explode(reached))
+        left = crowded.join(matched, "id", "left_anti").withColumn("class", length_class(F.col("n")))
+        rest = left.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                    & (F.col("a.class") == F.col("b.class")) & possible)
+        matched = (matched.union(_verified(rest.select(*pair), classes, keyed, similarity, put)).distinct()
+                   .withColumn("near", F.lit(True)))
         repeated = (classes.join(matched, "id", "left").where("near OR lines > 1")
                     .select("key", "first", F.coalesce("near", F.lit(False)).alias("near")))
         removed, _ = stage(
@@ -167,19 +176,20 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     return removed
 
 
-def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``documents`` with repeated lines taken out of ``text``, and the number ``removed_lines``.
+def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY,
+                           count: str | None = "removed_lines") -> DataFrame:
+    """``documents`` with repeated lines taken out of ``text``, and their number as ``count``, unless that is None.
 
     Lines without words stay.  A document whose every line appeared before
     keeps its row, with what is left of its text; NULL texts stay NULL.  Rows
     equal in ``doc_id`` and ``text`` are one document and lose the same
-    lines.  Other columns are passed through.
+    lines.  Other columns are passed through, but one named ``count`` is replaced.
     """
     removed = repeated_lines(documents, similarity)
-    names = documents.columns
+    names = [c for c in documents.columns if c != count]
     rows = documents.select(F.struct(*names).alias("row"), *_identity())
     joined = rows.join(removed, ["doc", "version"], "left")
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept)
-    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
-                         F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    removed_lines = [] if count is None else [F.coalesce(F.size("removed"), F.lit(0)).alias(count)]
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names], *removed_lines)
