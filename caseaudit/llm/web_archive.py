@@ -2,9 +2,9 @@
 
 Spark's text writer produces the archives, with the record terminator as its
 line separator, so its commit protocol and every file system it supports
-apply.  Records are placed before they are written: a running sum of their
-sizes gives each one's offset, and the index is known without reading an
-archive.  Reading takes any selection of index rows, sorts them by place and
+apply.  Which records refer to others, and where each one lies, follows from
+their digests and sizes alone; the payloads themselves move once, to the task
+that writes their archive.  Reading takes any selection of index rows, sorts them by place and
 fetches neighbours in one range read.
 """
 
@@ -18,8 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseaudit.llm.common import staging
+
 # Payload bytes per archive.
 ARCHIVE_BYTES = 32 << 20
+# What a record takes beside its payload, about.
+HEAD_BYTES = 600
 # Ranges at most this far apart are read together, up to this many bytes.
 GAP, READ = 64 << 10, 8 << 20
 _END = "\r\n\r\n"
@@ -43,11 +47,12 @@ def _record_id(page_id: Column) -> Column:
         digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
-def _record() -> Column:
-    """A whole record but for its terminator; a revisit repeats the HTTP head without the payload."""
-    head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
-                    F.octet_length("payload").cast("string"), F.lit(_END))
-    block = F.when(F.col("record_type") == "revisit", head).otherwise(F.concat(head, F.col("payload")))
+def _head() -> Column:
+    """A record up to its payload; a revisit repeats the HTTP head without the payload."""
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
+                    F.col("payload_bytes").cast("string"), F.lit(_END))
+    revisits = F.col("refers_to").isNotNull()
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"\r\n{name}: "), value)
@@ -55,13 +60,19 @@ def _record() -> Column:
     revisit = F.concat(line("WARC-Refers-To", _record_id(F.col("refers_to"))), line("WARC-Profile", F.lit(
         "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))
     return F.concat(
-        F.lit("WARC/1.1"), line("WARC-Type", F.col("record_type")), line("WARC-Record-ID", _record_id(F.col("page_id"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.lit("WARC/1.1"), line("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
+        line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-        F.when(F.col("record_type") == "revisit", revisit).otherwise(""),
+        F.when(revisits, revisit).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response"),
-        line("Content-Length", F.octet_length(block).cast("string")), F.lit(_END), block)
+        line("Content-Length", (F.octet_length(http) + _held_bytes()).cast("string")), F.lit(_END), http)
+
+
+def _held_bytes() -> Column:
+    """Payload bytes that the record itself holds."""
+    return F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
@@ -71,32 +82,48 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     Returns the index, written beside the archives.  Of records with equal
     payloads of at least ``min_revisit_bytes`` the one with the largest
     ``page_id`` holds the payload and the others refer to it; rows that share
-    that ``page_id`` all hold it.  NULL html is an empty payload.
+    that ``page_id`` all hold it.  NULL html is an empty payload.  An empty
+    table gives an empty index and no archive.
     """
     spark = pages.sparkSession
-    rows = (pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("payload"))
-            .withColumn("digest", _base32_sha1(F.col("payload"))))
-    total = pages.select(F.sum(F.octet_length("html"))).first()[0] or 0
-    archives = 1 + total // archive_bytes
-    repeated = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    refers = F.when(F.coalesce(F.col("page_id") < F.col("holder"), F.col("holder").isNotNull()
-                               & F.col("page_id").isNull()), F.col("holder"))
-    place = Window.partitionBy("archive").orderBy("page_id", "digest", "url")
-    records = (rows.join(repeated, "digest", "left").withColumn("refers_to", refers)
-               .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
-               .withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
-               .select("page_id", "url", "digest", "record_type", "refers_to", "archive", _record().alias("value"))
-               .withColumn("length", F.octet_length("value").cast("bigint")))
-    records.select("archive", "value", "page_id", "digest", "url").repartition(archives, "archive").sortWithinPartitions(
-        "archive", "page_id", "digest", "url").select("archive", "value").write.partitionBy("archive").text(
-        f"{folder}/archives", lineSep=_END)
-    files = (spark.read.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, archive BIGINT")
-             .format("binaryFile").load(f"{folder}/archives").select("archive", "path"))
-    start = F.sum(F.col("length") + len(_END)).over(place) - F.col("length") - len(_END)
-    (records.drop("value").withColumn("start", start).join(files, "archive")
-     .select("page_id", "url", "path", "start", "length", "digest", "record_type", "refers_to")
-     .write.parquet(f"{folder}/index"))
+    payloads = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("payload"))
+    payloads = payloads.withColumn("digest", _base32_sha1(F.col("payload")))
+    with staging(spark) as put:
+        rows = put(payloads.select("page_id", "url", "digest", F.octet_length("payload").cast("bigint").alias(
+            "payload_bytes")), "page-digests")
+        total = rows.select(F.sum(F.col("payload_bytes") + HEAD_BYTES)).first()[0]
+        if total is None:
+            spark.createDataFrame([], INDEX).write.parquet(f"{folder}/index")
+            return spark.read.schema(INDEX).parquet(f"{folder}/index")
+        archives = int(1 + total // archive_bytes)
+        repeated = (rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
+                    .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
+        # Records are dealt to archives by page and digest, and so are the payloads below.
+        dealt = [F.coalesce("page_id", F.lit(-2 ** 63)).alias("page"), "digest"]
+        refers = F.when(F.coalesce(F.col("page_id") < F.col("holder"), F.col("holder").isNotNull()
+                                   & F.col("page_id").isNull()), F.col("holder"))
+        records = put(
+            rows.join(repeated, "digest", "left").withColumn("refers_to", refers)
+            .select("page_id", "url", *dealt, "payload_bytes", "refers_to").withColumn("archive", F.pmod(
+                F.hash("page", "digest"), F.lit(archives)))
+            .withColumn("length", F.octet_length(_head()) + _held_bytes()), "records")
+        holders = records.select("page", "digest", "refers_to").distinct()
+        order = ["page_id", "digest", "url"]
+        (payloads.select("page_id", "url", "payload", *dealt).repartition(archives, "page", "digest")
+         .join(holders, ["page", "digest"])
+         .withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+         .select(F.pmod(F.hash("page", "digest"), F.lit(archives)).alias("archive"), *order, F.when(
+             F.col("refers_to").isNull(), F.concat(_head(), F.col("payload"))).otherwise(_head()).alias("value"))
+         .sortWithinPartitions("archive", *order).select("archive", "value")
+         .write.partitionBy("archive").text(f"{folder}/archives", lineSep=_END))
+        files = (spark.read.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, archive BIGINT")
+                 .format("binaryFile").load(f"{folder}/archives").select("archive", "path"))
+        place = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        start = F.coalesce(F.sum(F.col("length") + len(_END)).over(place), F.lit(0))
+        (records.withColumn("start", start).join(files, "archive")
+         .select("page_id", "url", "path", "start", "length", "digest", F.when(
+             F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"), "refers_to")
+         .write.parquet(f"{folder}/index"))
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
@@ -115,6 +142,11 @@ def _ranges(starts, lengths):
         yield begin, end - begin, group
 
 
+def _arrow_uri(path: str) -> str:
+    """A path as Spark names it, for Arrow's file systems."""
+    return re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", path))
+
+
 def _parse(record: bytes) -> tuple[dict[str, str], int, bytes]:
     """A record's headers, the length its HTTP head gives, and its payload."""
     head, _, block = record.partition(b"\r\n\r\n")
@@ -135,7 +167,7 @@ def read_records(selection: DataFrame, tasks: int | None = None) -> DataFrame:
         for batch in batches:
             batch = batch.sort_values(["path", "start"])
             for path, rows in batch.groupby("path", sort=False):
-                system, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                system, name = fs.FileSystem.from_uri(_arrow_uri(path))
                 starts, lengths = rows["start"].tolist(), rows["length"].tolist()
                 with system.open_input_file(name) as file:
                     for begin, size, members in _ranges(starts, lengths):
