@@ -5,9 +5,13 @@ wholes says nothing.  Items are therefore partitioned by size, and each
 partition searches the documents through overlapping windows a few times as
 long as its items.  An item and a window share a MinHash value with a chance
 equal to their Jaccard similarity, which the partition's sizes keep above a
-fifth; with 64 hash functions a contained item is missed less than once in a
-million.  Every candidate is verified on the words themselves: the share of
-the item's distinct shingles that the whole document contains.
+fifth, so that 64 hash functions miss next to none; of items with a single
+shingle, which have the smallest similarity to a window, fewer than one in a
+hundred is missed.  Every candidate is verified on the words themselves: the
+share of the item's distinct shingles that the whole document contains.
+
+An item shorter than a shingle is one shingle of its own length and is looked
+up exactly.
 """
 
 from __future__ import annotations
@@ -40,14 +44,14 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().split()
 
 
-def _shingles(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each run of ``SHINGLE_WORDS`` words."""
-    n = len(words) - SHINGLE_WORDS + 1
+def _shingles(words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` words."""
+    n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     each = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
     value = each[:n].copy()
-    for i in range(1, SHINGLE_WORDS):
+    for i in range(1, size):
         value = value * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n]
     return value ^ (value >> np.uint64(31))
 
@@ -63,7 +67,11 @@ class Items:
         self.rows = rows
         self.by_size: dict[int, list[dict[int, list[int]]]] = {}
         self.maybe: dict[int, np.ndarray] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for n, (_, words) in enumerate(rows):
+            if len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(int(_shingles(words, len(words))[0]), []).append(n)
+                continue
             marks = _shingles(words)
             # Blocks as long as the partition's longest item, so that two blocks in a row hold it.
             size = max(_BASE, 1 << (len(marks) - 1).bit_length())
@@ -74,6 +82,13 @@ class Items:
                 tables[i].setdefault(least, []).append(n)
                 maybe[i, least & 0xFFFF] = True
 
+    def short_items(self, words: list[bytes]) -> Iterator[int]:
+        """Items of fewer words than a shingle that occur in ``words``."""
+        for size, items in self.short.items():
+            marks = _shingles(words, size)
+            for at in np.flatnonzero(np.isin(marks, np.fromiter(items, np.uint64, len(items)))):
+                yield from (n for n in items[int(marks[at])] if self.rows[n][1] == words[at:at + size])
+
     def candidates(self, marks: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(document, item) pairs that share a MinHash value.
 
@@ -106,7 +121,7 @@ def item_blocks(rows: Iterable, limit: int = BLOCK_WORDS) -> Iterator[Items]:
     block, held = [], 0
     for item_id, text in rows:
         words = _words(text)
-        if len(words) < SHINGLE_WORDS:
+        if not words:
             continue
         if block and held + len(words) > limit:
             yield Items(block)
@@ -123,12 +138,12 @@ def _search(documents: DataFrame, items, threshold: float) -> DataFrame:
         # Padding repeats a document's last shingle, which changes no minimum.
         padded = [np.pad(m, (0, -len(m) % _BASE), mode="edge") if len(m) else m for m in marks]
         bounds = np.cumsum([0, *(len(m) // _BASE for m in padded)])
-        if not bounds[-1]:
-            return []
+        out = [(key, block.rows[n][0], 1.0) for key, words in zip(keys, texts) for n in sorted(set(block.short_items(words)))]
+        if not bounds[-1] or not block.by_size:
+            return out
         pairs: dict[int, list[int]] = {}
         for doc, item in block.candidates(np.concatenate(padded), bounds):
             pairs.setdefault(doc, []).append(item)
-        out = []
         for doc, found in sorted(pairs.items()):
             has = _text_shingles(texts[doc])
             for item in sorted(found):
@@ -163,11 +178,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float
     """``doc_id``, ``item_id`` and ``containment`` of every item that a document contains.
 
     ``benchmark`` has ``item_id`` and ``text``.  Letter case is ignored and
-    words lie between white space.  Items of fewer than five words have no
-    shingle and are never reported; nor are NULL and empty texts.  Repeated
-    documents and items are reported as often as they occur.  Items come to
-    the driver and the tasks in blocks of bounded size, each searched in one
-    pass over the documents without a shuffle.
+    words lie between white space.  Items without words are never reported.
+    Repeated documents and items are reported as often as they occur.  Items
+    come to the driver and the tasks in blocks of bounded size, each searched
+    in one pass over the documents without a shuffle; a benchmark of many
+    million words takes as many passes.
     """
     context = documents.sparkSession.sparkContext
     rows = benchmark.select(F.col("item_id").cast("bigint"), "text").toLocalIterator()
