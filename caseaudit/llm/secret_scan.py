@@ -51,6 +51,8 @@ RULES = (
 _MAX_ALTERNATIVES = 64
 # Marks the ends of matches inside a text; the texts' own marks are blanked first, character for character.
 _MARK, _BLANK = "\x01", "\x02"
+# An even number, so that every group begins outside a match.
+_GROUP = 256
 
 
 def _literals(tree) -> list[list[str]]:
@@ -108,21 +110,38 @@ def candidates(documents: DataFrame, rules=RULES) -> DataFrame:
             .where("found = size").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _placed(pieces: Column) -> Column:
+    """Every second piece with its start and end.
+
+    Running sums copy what they have gathered at every step, so they are
+    taken over groups of pieces, and over the groups' lengths.
+    """
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(pieces) / _GROUP).cast("int")),
+                         lambda n: F.slice(pieces, n * _GROUP + 1, _GROUP))
+    lengths = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda total, p: total + F.length(p)))
+    starts = F.aggregate(lengths, F.array(F.lit(0)), lambda found, n: F.array_append(found, F.element_at(found, -1) + n))
+
+    def matches(group, start):
+        state = F.struct(start.alias("at"), F.lit(False).alias("inside"),
+                         F.array().cast("array<struct<start:int,end:int,text:string>>").alias("found"))
+
+        def step(state, piece):
+            end = state["at"] + F.length(piece)
+            match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("text"))
+            return F.struct(end.alias("at"), (~state["inside"]).alias("inside"),
+                            F.when(state["inside"], F.array_append(state["found"], match))
+                            .otherwise(state["found"]).alias("found"))
+
+        return F.aggregate(group, state, step, lambda state: state["found"])
+
+    return F.flatten(let(groups, lambda g: F.zip_with(g, F.slice(starts, 1, F.size(g)), matches)))
+
+
 def _matches(rule: Rule, text: Column) -> Column:
     """Every match of a rule as (start, end, kind) in code points, leftmost first, without overlap."""
     pattern = f"(?i){rule.pattern}" if rule.ignore_case else rule.pattern
     pieces = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"),
-                     F.array().cast("array<struct<start:int,end:int,text:string>>").alias("found"))
-
-    def step(state, piece):
-        end = state["at"] + F.length(piece)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("text"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"),
-                        F.when(state["inside"], F.array_append(state["found"], match))
-                        .otherwise(state["found"]).alias("found"))
-
-    found = F.aggregate(pieces, start, step, lambda state: state["found"])
+    found = let(pieces, _placed)
     if rule.minimum:
         found = F.filter(found, lambda m: F.length(
             F.regexp_extract(m["text"], pattern, rule.group)) >= rule.minimum)
