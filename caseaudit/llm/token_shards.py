@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.tokens import cut, default_vocabulary, document_ids
+from caseaudit.llm.tokens import cut, default_vocabulary, document_ids, encoding
 
 CAPACITY = 1024
 # Ids packed together; larger blocks fill sequences better and need more memory.
@@ -89,7 +89,8 @@ def packed_sequences(documents: DataFrame, capacity: int = CAPACITY, vocabulary:
     start again at 0 with every segment.
 
     A document over ``capacity`` is cut without loss; NULL and empty texts
-    are one end token; repeated rows are packed as often as they occur.
+    are one end token; repeated rows are packed as often as they occur.  A
+    vocabulary of more than 65,536 ids is an error.
     """
     path = vocabulary or default_vocabulary()
 
@@ -109,6 +110,8 @@ def packed_sequences(documents: DataFrame, capacity: int = CAPACITY, vocabulary:
     def pack(batches):
         next_id = TaskContext.get().partitionId() << 40
         pieces, held = [], 0
+        if encoding(path).max_token_value >= 1 << 16:
+            raise ValueError(f"{path} has ids that do not fit 16 bits")
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                 ids = document_ids(text, path).astype("<u2")

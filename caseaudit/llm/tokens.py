@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,18 +23,28 @@ def default_vocabulary() -> str:
 
 @lru_cache(maxsize=2)
 def encoding(path: str):
-    """The encoder of a rank file, loaded once per Python process."""
+    """The encoder of a rank file, loaded once per Python process.
+
+    Special tokens are those that the tokenizer's JSON file of the same name
+    adds; without such a file there are none.
+    """
     import tiktoken
 
+    described = f"{os.path.splitext(path)[0]}.json"
+    added = {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as f:
+            added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=added)
 
 
 def document_ids(text: str | None, path: str) -> np.ndarray:
     """A document's ids as unsigned 32-bit integers, ended by ``END_OF_DOCUMENT``; NULL counts as empty."""
-    ids = encoding(path).encode_to_numpy(text or "")
+    ids = encoding(path).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids.astype("<u4", copy=False), np.uint32(END_OF_DOCUMENT))
 
 
