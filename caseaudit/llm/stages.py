@@ -1,7 +1,9 @@
 """Steps that turn raw documents into training sequences.
 
 Each takes (spark, docs, tables_dir) and acts on every row of ``docs``; all
-but the packing return its columns.
+but the packing return its columns.  NULL and empty texts are documents
+without words: they are kept and packed like others.  Repeated rows are kept
+or dropped alike, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines that resemble an earlier line go; ``n_chars`` follows the text."""
-    kept = line_dedup.without_repeated_lines(docs)
+    kept = line_dedup.without_repeated_lines(docs, count=None)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

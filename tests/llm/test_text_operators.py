@@ -1,6 +1,7 @@
 """Text operators on small invented rows, against brute force."""
 
 import base64
+import datetime as dt
 import hashlib
 import random
 import re
@@ -76,12 +77,32 @@ def test_repeated_lines_go_and_the_first_stays(documents):
 
 
 def test_benchmark_items_are_found_inside_long_documents(spark, documents):
-    items = [(1, " ".join(LONG.split()[3000:3040]).upper()), (2, "too short"), (3, None), (4, " ".join(WORDS[200:240]))]
+    items = [(1, " ".join(LONG.split()[3000:3040]).upper()), (2, "KEY here"), (3, None), (4, " ".join(WORDS[200:240])),
+             (5, "here key"), (6, "short")]
     benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
-    assert decontaminate.contained_items(documents, benchmark).collect() == [(6, 1, 1.0)]
+    found = decontaminate.contained_items(documents, benchmark).collect()
+    assert sorted(found, key=str) == [(6, 1, 1.0), (7, 6, 1.0), (7, 6, 1.0), (None, 2, 1.0)]
     assert decontaminate.contained_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_recall_by_item_length(spark):
+    # Made-up documents of random words, each holding one item of 1 to 40 words.
+    rng = random.Random(3)
+    vocabulary = [f"v{n}" for n in range(50_000)]
+    sizes = [1, 2, 3, 4, 5, 6, 8, 13, 40] * 60
+    items = [(n, " ".join([f"item{n}", *rng.sample(vocabulary, size - 1)])) for n, size in enumerate(sizes)]
+    texts = [(n, " ".join([*rng.choices(vocabulary, k=rng.randrange(400)), text, *rng.choices(vocabulary, k=200)]))
+             for n, text in items]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contained_items(
+        spark.createDataFrame(texts, "doc_id BIGINT, text STRING"),
+        spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()}
+    assert all(a == b for a, b in found)  # every item has a word of its own
+    for size in sorted(set(sizes)):
+        wanted = [n for n, s in enumerate(sizes) if s == size]
+        recall = sum((n, n) in found for n in wanted) / len(wanted)
+        assert recall == 1 if size != 5 else recall > 0.95, (size, recall)
+
+
 def test_secret_spans(spark):
     # Made-up credentials.
     text = "é password: hunter22, secret: token: abcdefgh AKIA" + "A1" * 8 + " " + "0a" * 12
@@ -93,6 +114,21 @@ def test_secret_spans(spark):
     assert secret_scan.trigram_query(secret_scan.RULES[2]) == []
 
 
+def test_spans_equal_regular_expressions_in_texts_of_many_matches(spark):
+    # Made-up credentials, some of which are too short to count.
+    rng = random.Random(8)
+    parts = ["password=abc", "token: a.b-c_d=", "AKIA" + "B" * 16, "AKIA" + "B" * 15, "0a" * 12, "0a" * 11, "word", "é",
+             "ghp_" + "a" * 36, "Secret = x1y2z3"]
+    texts = [" ".join(rng.choices(parts, k=k)) for k in (0, 1, 30, 300, 3000)] + ["0a" * 12 + " " + "0b1 " * 3, ("0a" * 12 + " ") * 40_000]
+    got = {r.doc_id: r.spans for r in secret_scan.scan(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id BIGINT, text STRING")).select("doc_id", secret_scan.spans("found").alias("spans")).collect()}
+    for n, text in enumerate(texts):
+        found = sorted((m.start(), order, f"{rule.kind}:{m.start()}:{m.end()}") for order, rule in enumerate(secret_scan.RULES)
+                       for m in re.finditer(rule.pattern, text, re.IGNORECASE * rule.ignore_case)
+                       if len(m[rule.group]) >= rule.minimum)
+        assert got[n] == ",".join(span for _, _, span in found)
+
+
 def test_text_statistics(documents, spark):
     block = " ".join(WORDS[:10])
     rows = spark.createDataFrame([(1, f"{block} mid {block}"), (2, None), (3, "a# <b>\n \na# <b>")],
@@ -115,15 +151,39 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert got[3] == ("ok.com", "com/", "allow") and got[4] == got[5] == ("", None, "allow")
 
 
-def test_archives_round_trip(spark, out_dir):
-    pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "http://c/", "\r\n\r\n" * 3)]
-    frame = spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")
-    rows = {r.page_id: r for r in web_archive.read_records(web_archive.write_archives(frame, out_dir)).collect()}
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_archives_round_trip(spark, out_dir, zone):
+    pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "http://c/", "\r\n\r\n" * 3),
+             (5, "http://d/", "twice"), (5, "http://d/", "twice"), (None, "http://e/", "<p>é</p>"), (6, "http://f/", "x" * 9000)]
+    frame = spark.createDataFrame([(*p, "a", 0) for p in pages],
+                                  "page_id BIGINT, url STRING, html STRING, archive STRING, length INT")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        index = web_archive.write_archives(frame, out_dir, archive_bytes=4000)
+        rows = web_archive.read_records(index).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len({(r.path, r.start) for r in index.collect()}) == len(rows) == len(pages)
     for page_id, _, html in pages:
-        body, r = (html or "").encode(), rows[page_id]
+        body, r = (html or "").encode(), next(r for r in rows if r.page_id == page_id)
         assert r.payload_bytes == len(body)
         assert r.payload_digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
-        assert bytes(r.payload) == body if r.record_type == "response" else (r.refers_to, page_id) == (2, 1)
+        assert (bytes(r.payload), r.refers_to) == (body, None) if page_id not in (1, None) else (r.payload, r.refers_to) == (None, 2)
+    written = b"".join(open(r.path.removeprefix("file:"), "rb").read() for r in index.select("path").distinct().collect())
+    stamp = dt.datetime.strptime(re.search(rb"WARC-Date: (\S+)", written)[1].decode(), "%Y-%m-%dT%H:%M:%SZ")
+    assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stamp) < dt.timedelta(minutes=10)
+    assert written.count(b"WARC/1.1\r\n") == len(pages)
+
+
+def test_no_pages_give_no_records(spark, out_dir):
+    frame = spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING")
+    assert web_archive.read_records(web_archive.write_archives(frame, out_dir)).count() == 0
+
+
+def test_paths_are_named_for_arrow():
+    assert web_archive._arrow_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert web_archive._arrow_uri("file:/tmp/a") == "file:///tmp/a"
 
 
 def test_toxicity_is_learned_without_clean_labels(spark):
