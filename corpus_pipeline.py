@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseaudit.llm import stages
 from caseaudit.llm.common import stage
+from caseaudit.sources.files import remove_own_folder
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -22,8 +23,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's ``documents``; returns the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Applies all stages to the folder's ``documents``; returns the packed pieces.
+
+    Each stage's table goes once the next one is written.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, step in STAGES:
-        docs, _ = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs, path = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
+        if before:
+            remove_own_folder(spark, before)
+        before = path
     return docs
