@@ -3,13 +3,13 @@
 An exact set-similarity join on each line's distinct words.  Words are put in
 order of rarity over the whole corpus.  Two similar lines must then share one
 of their first, rarest words, so only those few are joined on.  The lines'
-lengths, the word's place and twice 64 parity bits of each line's words discard
+lengths, the word's place and 128 parity bits of each line's words discard
 nearly all other pairs inside the join, before the word sets are compared.
 
-Removal needs one earlier match per line, not all pairs.  So where very many
-lines share a rare word, they are first compared with the earliest of them;
-only lines this leaves unmatched meet the other earlier ones.  A large family
-of variants of one line is settled in the first step, without all of its pairs.
+Removal needs one earlier match per line, not all pairs.  So lines are first
+compared with the earliest line that shares a rare word; only lines this
+leaves unmatched meet the other earlier ones.  A large family of variants of
+one line is settled in the first step, without all of its pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 # Word frequencies are counted in this many hashed groups (a power of 2), which bounds what the order needs.
 _GROUP_BITS = 16
 _LEVEL_BITS = 7
-# A word that more lines share is crowded.
+# Lines that share a word are split by length if they are more than this.
 CROWD = 100
 # The words are joined on in so many parts, one after the other, which divides the disk that the join needs.
 PASSES = 4
@@ -34,17 +34,16 @@ _PLACE = ["doc", "version", "line"]
 
 
 def _rarity_levels(documents: DataFrame) -> Column:
-    """Per hashed group of words the leading bits of their ranks, higher for frequent words, as a constant array."""
+    """Per hashed group of words one byte, the higher the more frequent they are, as a constant."""
     half = _GROUP_BITS // 2
     group = F.shiftrightunsigned(F.xxhash64("word"), 64 - _GROUP_BITS).alias("id")
     counts = documents.select(F.explode(split_words("text")).alias("word")).groupBy(group).count()
-    highest = (1 << _LEVEL_BITS) - 1
-    level = F.least(F.lit(highest), F.floor(3 * F.log2(1 + F.coalesce("count", F.lit(0))))) - (highest + 1) // 2
+    level = F.least(F.lit((1 << _LEVEL_BITS) - 1), F.floor(3 * F.log2(1 + F.coalesce("count", F.lit(0)))))
     every = documents.sparkSession.range(1 << _GROUP_BITS).join(counts, "id", "left")
     parts = (every.groupBy(F.shiftright("id", half).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("id", F.shiftleft(level.cast("bigint"), 64 - _LEVEL_BITS).alias("x")))).alias("all"))
-             .select("part", F.array_join(F.col("all.x"), ",").alias("levels")).collect())
-    return F.split(F.lit(",".join(r["levels"] for r in sorted(parts))), ",").cast("array<bigint>")
+             .agg(F.array_sort(F.collect_list(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("x")))).alias("all"))
+             .select("part", F.array_join(F.col("all.x"), "").alias("levels")).collect())
+    return F.lit(bytes.fromhex("".join(r["levels"] for r in sorted(parts))))
 
 
 def _identity() -> tuple[Column, Column]:
@@ -64,17 +63,20 @@ def _by_rarity(hashes: Column, levels: Column) -> Column:
     rest = 64 - _LEVEL_BITS
 
     def ranked(h: Column) -> Column:
-        return (F.get(levels, F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int"))
+        at = F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int") + 1
+        level = F.ascii(F.substring(levels, at, F.lit(1)).cast("string")).cast("bigint")
+        return (F.shiftleft(level - (1 << (_LEVEL_BITS - 1)), rest)
                 .bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1))))
 
     return F.sort_array(F.transform(hashes, ranked))
 
 
-def _parity(ids: Column | str, part: int) -> Column:
-    """64 bits, each telling whether an odd number of the line's words fall on it, by the hashes' ``part``."""
-    one, mask = F.lit(1).cast("bigint"), F.lit(63 << 6 * part)
-    return F.aggregate(ids, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function(
-        "shiftleft", one, F.shiftright(x.bitwiseAND(mask), 6 * part).cast("int"))))
+def _parity(ids: Column | str, half: int) -> Column:
+    """64 bits, each telling whether an odd number of the line's words fall on it; two halves share the words."""
+    mine = F.filter(ids, lambda x: x.bitwiseAND(F.lit(64)) == 64 * half)
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(mine, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
@@ -91,9 +93,9 @@ def _possible(similarity: float) -> Column:
     """
     n, m = F.col("a.n"), F.col("b.n")
     needed = _overlap_needed(n, m, similarity)
+    differing = sum((F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high")), F.lit(0))
     return ((F.col("a.id") > F.col("b.id")) & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
-            & (F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) <= n + m - 2 * needed)
-            & (F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high"))) <= n + m - 2 * needed)
+            & (differing <= n + m - 2 * needed)
             & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= needed))
 
 
@@ -139,34 +141,40 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
             lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
             .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
         rare = classes.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
-        crowds = put(rare.groupBy("word").agg(F.count("*").alias("sharing"), F.min("id").alias("leader"))
-                     .where(F.col("sharing") > CROWD).select("word", "leader"), "crowded-words")
-        few = rare.join(crowds, "word", "left_anti")
-        pairs = []
-        for n in range(PASSES):
-            part = few.where(F.pmod("word", F.lit(PASSES)) == n)
-            pairs.append(put(part.alias("a").join(part.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
-                             .select(*pair), "line-pairs"))
-        matched = _verified(reduce(DataFrame.union, pairs), classes, keyed, similarity, put)
-
-        crowded = put(rare.join(crowds, "word"), "shared-words")
-        leaders = crowded.where("id = leader")
-        near = crowded.alias("a").join(leaders.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
-        matched = matched.union(_verified(near.select(*pair), classes, keyed, similarity, put))
+        entry = ["id", "n", "at", "low", "high"]
+        near, shared = [], []
+        for part in range(PASSES):
+            mine = rare.where(F.pmod("word", F.lit(PASSES)) == part)
+            with staging(documents.sparkSession) as put_briefly:
+                leaders = put_briefly(mine.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias(
+                    "sharing")).where("sharing > 1").select("word", "leader.*", "sharing"), "leaders")
+                both = mine.alias("a").join(leaders.alias("b"), F.col("a.word") == F.col("b.word")).where(
+                    possible | (F.col("b.sharing") > 2))
+                shared.append(put(both.select("a.word", *[f"a.{c}" for c in entry], "b.sharing", F.col("b.id").alias(
+                    "leader"), possible.alias("near")), "shared-words"))
+                near.append(shared[-1].where("near").select("id", F.col("leader").alias("other_id")))
+        matched = _verified(reduce(DataFrame.union, near), classes, keyed, similarity, put)
 
         # What is left meets every earlier line that shares a rare word.  Length classes split the crowds:
         # a line meets those from its shortest to its longest possible partner, given the word's place.
         def length_class(length: Column) -> Column:
             return F.floor(F.log(length) / (-2 * log(similarity)))
 
+        crowded = F.col("sharing") > CROWD
         longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
-        reached = F.sequence(length_class(F.col("n") * similarity - 1e-6),
-                             length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6))
-        others = crowded.withColumn("class", F.explode(reached))
-        left = crowded.join(matched, "id", "left_anti").withColumn("class", length_class(F.col("n")))
-        rest = left.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
-                                    & (F.col("a.class") == F.col("b.class")) & possible)
-        matched = (matched.union(_verified(rest.select(*pair), classes, keyed, similarity, put)).distinct()
+        reached = F.when(~crowded, F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(
+            length_class(F.col("n") * similarity - 1e-6),
+            length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6)))
+        rest = []
+        for words in shared:
+            several = words.where("sharing > 2")
+            others = several.select("word", *entry, F.explode(reached).alias("class"))
+            left = (several.where("id > leader").join(matched, "id", "left_anti")
+                    .select("word", *entry, F.when(crowded, length_class(F.col("n"))).otherwise(0).alias("class")))
+            rest.append(put(left.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                                 & (F.col("a.class") == F.col("b.class")) & possible)
+                            .select(*pair), "line-pairs"))
+        matched = (matched.union(_verified(reduce(DataFrame.union, rest), classes, keyed, similarity, put))
                    .withColumn("near", F.lit(True)))
         repeated = (classes.join(matched, "id", "left").where("near OR lines > 1")
                     .select("key", "first", F.coalesce("near", F.lit(False)).alias("near")))
