@@ -107,13 +107,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
             .select("page_id", "url", *dealt, "payload_bytes", "refers_to").withColumn("archive", F.pmod(
                 F.hash("page", "digest"), F.lit(archives)))
             .withColumn("length", F.octet_length(_head()) + _held_bytes()), "records")
-        holders = records.select("page", "digest", "refers_to").distinct()
         order = ["page_id", "digest", "url"]
-        (payloads.select("page_id", "url", "payload", *dealt).repartition(archives, "page", "digest")
-         .join(holders, ["page", "digest"])
-         .withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
-         .select(F.pmod(F.hash("page", "digest"), F.lit(archives)).alias("archive"), *order, F.when(
-             F.col("refers_to").isNull(), F.concat(_head(), F.col("payload"))).otherwise(_head()).alias("value"))
+        archive = F.pmod(F.hash("page", "digest"), F.lit(archives)).alias("archive")
+        # What a record refers to travels in a row of its own beside the payloads, which saves a join of them.
+        referring = records.where("refers_to IS NOT NULL").select("page", "digest", "refers_to").distinct()
+        held = payloads.select("page_id", "url", "payload", *dealt)
+        same = Window.partitionBy("archive", "page", "digest")
+        (held.unionByName(referring, allowMissingColumns=True).withColumn("archive", archive)
+         .repartition(archives, "archive").withColumn("refers_to", F.max("refers_to").over(same))
+         .where("payload IS NOT NULL").withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+         .select("archive", *order, F.when(F.col("refers_to").isNull(), F.concat(_head(), F.col("payload")))
+                 .otherwise(_head()).alias("value"))
          .sortWithinPartitions("archive", *order).select("archive", "value")
          .write.partitionBy("archive").text(f"{folder}/archives", lineSep=_END))
         files = (spark.read.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, archive BIGINT")

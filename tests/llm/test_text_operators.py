@@ -156,7 +156,7 @@ def test_archives_round_trip(spark, out_dir, zone):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "http://c/", "\r\n\r\n" * 3),
              (5, "http://d/", "twice"), (5, "http://d/", "twice"), (None, "http://e/", "<p>é</p>"), (6, "http://f/", "x" * 9000)]
     frame = spark.createDataFrame([(*p, "a", 0) for p in pages],
-                                  "page_id BIGINT, url STRING, html STRING, archive STRING, length INT")
+                                  "page_id BIGINT, url STRING, html STRING, archive STRING, length INT").repartition(3)
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
