@@ -32,17 +32,23 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and read it back; Spark drops the shuffle files of the finished write at once."""
-    spark = df.sparkSession
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession):
+    """Spark drops the shuffle files of every query in the block as soon as it ends."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting, "false")
     spark.conf.set(setting, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(setting, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back."""
+    with dropping_shuffle_files(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:

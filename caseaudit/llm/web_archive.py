@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import staging
+from caseaudit.llm.common import dropping_shuffle_files, staging
 
 # Payload bytes per archive.
 ARCHIVE_BYTES = 32 << 20
 # What a record takes beside its payload, about.
 HEAD_BYTES = 600
+# Archives are written in so many parts, one after the other, which divides the disk that moving payloads needs.
+PARTS = 4
 # Ranges at most this far apart are read together, up to this many bytes.
 GAP, READ = 64 << 10, 8 << 20
 _END = "\r\n\r\n"
@@ -113,13 +115,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
         referring = records.where("refers_to IS NOT NULL").select("page", "digest", "refers_to").distinct()
         held = payloads.select("page_id", "url", "payload", *dealt)
         same = Window.partitionBy("archive", "page", "digest")
-        (held.unionByName(referring, allowMissingColumns=True).withColumn("archive", archive)
-         .repartition(archives, "archive").withColumn("refers_to", F.max("refers_to").over(same))
-         .where("payload IS NOT NULL").withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
-         .select("archive", *order, F.when(F.col("refers_to").isNull(), F.concat(_head(), F.col("payload")))
-                 .otherwise(_head()).alias("value"))
-         .sortWithinPartitions("archive", *order).select("archive", "value")
-         .write.partitionBy("archive").text(f"{folder}/archives", lineSep=_END))
+        both = held.unionByName(referring, allowMissingColumns=True).withColumn("archive", archive)
+        for part in range(min(PARTS, archives)):
+            written = (
+                both.where(F.col("archive") % PARTS == part).repartition(archives, "archive")
+                .withColumn("refers_to", F.max("refers_to").over(same)).where("payload IS NOT NULL")
+                .withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+                .select("archive", *order, F.when(F.col("refers_to").isNull(), F.concat(_head(), F.col("payload")))
+                        .otherwise(_head()).alias("value"))
+                .sortWithinPartitions("archive", *order).select("archive", "value"))
+            with dropping_shuffle_files(spark):
+                written.write.mode("append").partitionBy("archive").text(f"{folder}/archives", lineSep=_END)
         files = (spark.read.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, archive BIGINT")
                  .format("binaryFile").load(f"{folder}/archives").select("archive", "path"))
         place = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
