@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from caseaudit.session import scratch_path
 from caseaudit.sources.files import remove_own_folder
 
-# ASCII white space besides the space: tab, line feed, vertical tab, form feed, carriage return.
-_BLANKS = "\t\n\v\f\r"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+BLANKS = " \t\n\v\f\r"
 
 
 def split_words(text: Column | str) -> Column:
     """What lies between ASCII white space, with empty texts where blanks follow each other; for NULL one empty text."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    for blank in _BLANKS:  # cheaper than splitting by a regular expression
+    for blank in BLANKS[1:]:  # cheaper than splitting by a regular expression
         text = F.replace(text, F.lit(blank), F.lit(" "))
     return F.split(text, " ")
 

@@ -20,7 +20,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import let, split_words, stage, staging
+from caseaudit.llm.common import BLANKS, let, split_words, stage, staging
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hashed groups (a power of 2), which bounds what the order needs.
@@ -131,7 +131,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     with staging(documents.sparkSession) as put:
         lines = put(
             keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .select(*_PLACE, _hashes(F.col("text")).alias("ids")).where(F.size("ids") > 0)
+            # A condition on the hashes would be moved before them and hash every word twice.
+            .where(F.btrim("text", F.lit(BLANKS)) != "").select(*_PLACE, _hashes(F.col("text")).alias("ids"))
             .select(*_PLACE, _by_rarity(F.col("ids"), levels).alias("ids"))
             .select(*_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
                     prefix.alias("prefix"), _parity("ids", 0).alias("low"), _parity("ids", 1).alias("high")), "lines")
