@@ -503,8 +503,8 @@ def extract_case_tables(spark: SparkSession, tables_dir: str, output_root: str |
         spark, tables, output_root or scratch_path(spark, "caseaudit-extracts"), run_date))
 
 
-# The extracts hold deadlines on both sides of this day.
-OVERDUE_AS_OF = "2024-12-31"
+# The extracts hold deadlines and decisions on both sides of this day.
+OVERDUE_AS_OF = WAITING_AS_OF = "2024-12-31"
 
 
 def overdue_cases(spark: SparkSession, tables_dir: str, run_date=OVERDUE_AS_OF) -> DataFrame:
@@ -529,6 +529,12 @@ def processing_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.processing_times(history.case_lifetimes(*_tables(spark, tables_dir, "cases", "case_info")))
 
 
+def waiting_time_curve(spark: SparkSession, tables_dir: str, run_date=WAITING_AS_OF) -> DataFrame:
+    """How likely an applicant is still to wait after a number of days, undecided cases included."""
+    return history.waiting_time_curve(
+        history.case_lifetimes(*_tables(spark, tables_dir, "cases", "case_info")), run_date)
+
+
 # --- change feed -------------------------------------------------------------
 
 def current_tasks(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
@@ -543,6 +549,11 @@ def time_registration_periods(spark: SparkSession, tables_dir: str) -> DataFrame
     return task_changes.time_registration_periods(*_tables(spark, tables_dir, "task_changes"))
 
 
+def task_stage_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tasks move from one status to the next, and how long they stay before they do."""
+    return task_changes.stage_times(*_tables(spark, tables_dir, "task_changes"))
+
+
 def stream_case_activity(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Changes per case and week, counted while the change feed streams in."""
     work = work or scratch_path(spark, "caseaudit-activity")

@@ -81,3 +81,27 @@ def processing_times(lifetimes: DataFrame) -> DataFrame:
     return ranked.groupBy("case_type", "decision_year").agg(
         F.sum("count").alias("decided_cases"), least("2 * upto >= all").alias("median_days"),
         least("10 * upto >= 9 * all").alias("p90_days"))
+
+
+def waiting_time_curve(lifetimes: DataFrame, run_date) -> DataFrame:
+    """Per kind of case: the share of applicants still waiting after so many days, as of ``run_date``.
+
+    This is the Kaplan-Meier estimate: undecided cases count for as long as
+    they were followed, to their closing or to ``run_date``.  Cases decided on
+    a day before their registration are left out.
+    """
+    today = F.lit(run_date).cast("date")
+    registered, decided, closed = (F.col(c).cast("date") for c in ("registered", "decided", "closed"))
+    decided = F.when(decided <= today, decided)
+    followed = (lifetimes.where(registered <= today)
+                .select(F.explode("case_types").alias("case_type"), decided.isNotNull().alias("decided"),
+                        F.datediff(F.coalesce(decided, F.least(closed, today)), registered).alias("days"))
+                .where("days >= 0"))
+    per_day = followed.groupBy("case_type", "days").agg(
+        F.count("*").alias("cases"), F.count_if("decided").alias("decided_cases"))
+    kind = Window.partitionBy("case_type").orderBy("days")
+    waiting = F.sum("cases").over(kind.rowsBetween(0, Window.unboundedFollowing))
+    return (per_day.withColumn("waiting_cases", waiting).where("decided_cases > 0")
+            .select("case_type", "days", "waiting_cases", "decided_cases", F.product(
+                1 - F.col("decided_cases") / F.col("waiting_cases")).over(
+                    kind.rowsBetween(Window.unboundedPreceding, 0)).alias("waiting_share")))

@@ -90,6 +90,12 @@ def _folder(root: str, table: str, version: int) -> str:
     return f"{root}/{table}/version={version}"
 
 
+def _last_of_moment(changes: DataFrame) -> DataFrame:
+    """Of a task's changes at one moment only the last."""
+    moment = Window.partitionBy("task_id", "changed_at")
+    return distinct_changes(changes).withColumn("_last", F.max("change_id").over(moment)).where("change_id = _last")
+
+
 def time_registration_periods(changes: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """When each case had tasks in progress and all of them were time registration.
 
@@ -100,11 +106,9 @@ def time_registration_periods(changes: DataFrame, case_sensitive: bool = False)
     opening counts.  So a case with a large share of all changes is spread
     over many tasks.
     """
-    moment = Window.partitionBy("task_id", "changed_at")
     task = Window.partitionBy("task_id").orderBy("changed_at")
     active = is_active(F.col("status"), case_sensitive) & ~F.col("operation").eqNullSafe("delete")
-    states = (distinct_changes(changes).withColumn("_last", F.max("change_id").over(moment)).where("change_id = _last")
-              .withColumn("until", F.lead("changed_at").over(task)).where(active & F.col(KEY).isNotNull())
+    states = (_last_of_moment(changes).withColumn("until", F.lead("changed_at").over(task)).where(active & F.col(KEY).isNotNull())
               .select(KEY, "changed_at", "until", F.coalesce(
                   is_time_registration(F.col("title"), case_sensitive), F.lit(False)).cast("int").alias("registering")))
     moments = (states.select(KEY, F.col("changed_at").alias("at"), F.lit(1).alias("active"), "registering")
@@ -123,3 +127,31 @@ def time_registration_periods(changes: DataFrame, case_sensitive: bool = False)
     turns = after.select(KEY, "at", now.alias("now"), before.alias("before")).where("now <> before")
     return (turns.withColumn("to_time", F.lead("at").over(Window.partitionBy(KEY).orderBy("at"))).where("now")
             .select(KEY, F.col("at").alias("from_time"), "to_time"))
+
+
+def stage_times(changes: DataFrame) -> DataFrame:
+    """How often tasks went from one stage to the next, and the median of hours they stayed before.
+
+    A task's stage is its status without spaces and letter case ('' for
+    NULL), or ``deleted``.  ``to_stage`` is NULL for the stage a task is still
+    in; that stay lasts until the latest delivery of the feed.  Stays are
+    counted per number of hours first, so a step that very many tasks take is
+    no burden for one window.
+    """
+    task = Window.partitionBy("task_id").orderBy("changed_at")
+    stage = F.when(F.col("operation").eqNullSafe("delete"), "deleted").otherwise(
+        F.coalesce(F.lower(F.replace("status", F.lit(" "), F.lit(""))), F.lit("")))
+    latest = changes.agg(F.max("received_at")).scalar()
+    stays = (_last_of_moment(changes).select("task_id", "changed_at", stage.alias("from_stage"))
+             .withColumn("_before", F.lag("from_stage").over(task)).where(~F.col("_before").eqNullSafe(F.col("from_stage")))
+             .select("from_stage", F.lead("from_stage").over(task).alias("to_stage"), "changed_at",
+                     F.lead("changed_at").over(task).alias("until")))
+    length = F.coalesce("until", F.greatest(latest, "changed_at")) - F.col("changed_at")
+    step = Window.partitionBy("from_stage", "to_stage")
+    upto = step.orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    per_hour = (stays.withColumn("length", length)
+                .withColumn("hours", F.expr("extract(DAY FROM length) * 24L + extract(HOUR FROM length)"))
+                .groupBy("from_stage", "to_stage", "hours").count())
+    return (per_hour.withColumn("upto", F.sum("count").over(upto)).withColumn("all", F.sum("count").over(step))
+            .groupBy("from_stage", "to_stage").agg(
+                F.sum("count").alias("stays"), F.min(F.when(F.expr("2 * upto >= all"), F.col("hours"))).alias("median_hours")))

@@ -77,6 +77,12 @@ def test_periods(feed):
     assert C.time_registration_periods(feed.limit(0)).count() == 0
 
 
+def test_stage_times(feed):
+    got = {tuple(r) for r in C.stage_times(feed).collect()}
+    assert got == {("igang", "deleted", 1, 168), ("igang", "afsluttet", 2, 24), ("igang", None, 2, 313),
+                   ("afsluttet", None, 2, 337), ("planlagt", None, 1, 409), ("deleted", None, 1, 265)}
+
+
 def test_activity_is_the_same_for_any_arrival_and_after_a_restart(spark, feed, out_dir):
     expected = {("a", _at(1).date(), 3, 1), ("a", _at(8).date(), 1, 1), ("b", _at(1).date(), 3, 2),
                 ("c", _at(8).date(), 1, 1), ("d", _at(1).date(), 3, 3)}
@@ -107,5 +113,5 @@ def test_changes_in_time_by_their_own_moments(spark):
 
 def test_the_jobs_read_an_empty_feed(spark, feed, out_dir):
     feed.limit(0).write.parquet(f"{out_dir}/task_changes.parquet")
-    for job in (jobs.current_tasks, jobs.time_registration_periods, jobs.stream_case_activity):
+    for job in (jobs.current_tasks, jobs.time_registration_periods, jobs.task_stage_times, jobs.stream_case_activity):
         assert job(spark, out_dir).count() == 0
