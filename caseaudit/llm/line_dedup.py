@@ -6,10 +6,10 @@ of their first, rarest words, so only those few are joined on.  The lines'
 lengths, the word's place and 128 parity bits of each line's words discard
 nearly all other pairs inside the join, before the word sets are compared.
 
-Removal needs one earlier match per line, not all pairs.  So lines are first
-compared with the earliest line that shares a rare word; only lines this
-leaves unmatched meet the other earlier ones.  A large family of variants of
-one line is settled in the first step, without all of its pairs.
+Removal needs one earlier match per line, not all pairs.  So where very many
+lines share a rare word, they are first compared with the earliest of them;
+only lines this leaves unmatched meet the other earlier ones.  A large family
+of variants of one line is settled in the first step, without all of its pairs.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from caseaudit.llm.common import BLANKS, let, split_words, stage, staging
 
 SIMILARITY = 0.8
 # Word frequencies are counted in this many hashed groups (a power of 2), which bounds what the order needs.
-_GROUP_BITS = 16
+_GROUP_BITS = 18
 _LEVEL_BITS = 7
-# Lines that share a word are split by length if they are more than this.
-CROWD = 100
+# Lines that share a word first meet the earliest of them alone if they are more than this.
+CROWD = 500
 # The words are joined on in so many parts, one after the other, which divides the disk that the join needs.
 PASSES = 4
 _PLACE = ["doc", "version", "line"]
@@ -129,51 +129,51 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     pair = [F.col("a.id").alias("id"), F.col("b.id").alias("other_id")]
     possible = _possible(similarity)
     with staging(documents.sparkSession) as put:
-        lines = put(
-            keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            # A condition on the hashes would be moved before them and hash every word twice.
-            .where(F.btrim("text", F.lit(BLANKS)) != "").select(*_PLACE, _hashes(F.col("text")).alias("ids"))
-            .select(*_PLACE, _by_rarity(F.col("ids"), levels).alias("ids"))
-            .select(*_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
-                    prefix.alias("prefix"), _parity("ids", 0).alias("low"), _parity("ids", 1).alias("high")), "lines")
-        # Lines with equal word sets are one class, represented by the earliest; ids follow the lines' order.
-        same = [F.first(c).alias(c) for c in ("n", "prefix", "low", "high")]
-        classes = put(
-            lines.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
-            .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
-        rare = classes.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
-        entry = ["id", "n", "at", "low", "high"]
-        near, shared = [], []
-        for part in range(PASSES):
-            mine = rare.where(F.pmod("word", F.lit(PASSES)) == part)
-            with staging(documents.sparkSession) as put_briefly:
-                leaders = put_briefly(mine.groupBy("word").agg(F.min(F.struct(*entry)).alias("leader"), F.count("*").alias(
-                    "sharing")).where("sharing > 1").select("word", "leader.*", "sharing"), "leaders")
-                both = mine.alias("a").join(leaders.alias("b"), F.col("a.word") == F.col("b.word")).where(
-                    possible | (F.col("b.sharing") > 2))
-                shared.append(put(both.select("a.word", *[f"a.{c}" for c in entry], "b.sharing", F.col("b.id").alias(
-                    "leader"), possible.alias("near")), "shared-words"))
-                near.append(shared[-1].where("near").select("id", F.col("leader").alias("other_id")))
-        matched = _verified(reduce(DataFrame.union, near), classes, keyed, similarity, put)
-
-        # What is left meets every earlier line that shares a rare word.  Length classes split the crowds:
-        # a line meets those from its shortest to its longest possible partner, given the word's place.
+        with staging(documents.sparkSession) as put_briefly:
+            hashed = put_briefly(
+                keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                # A condition on the hashes would be moved before them and hash every word twice.
+                .where(F.btrim("text", F.lit(BLANKS)) != "").select(*_PLACE, _hashes(F.col("text")).alias("ids"))
+                .select(*_PLACE, _by_rarity(F.col("ids"), levels).alias("ids"))
+                .select(*_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
+                        prefix.alias("prefix"), _parity("ids", 0).alias("low"), _parity("ids", 1).alias("high")),
+                "hashed-lines")
+            lines = put(hashed.select(*_PLACE, "key"), "lines")
+            # Lines with equal word sets are one class, represented by the earliest; ids follow the lines' order.
+            same = [F.first(c).alias(c) for c in ("n", "prefix", "low", "high")]
+            classes = put(
+                hashed.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
+                .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
+        entry = ["word", "id", "n", "at", "low", "high"]
+
+        def rare_words(of: DataFrame) -> DataFrame:
+            return of.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word")).select(*entry)
+
+        parts = [F.pmod("word", F.lit(PASSES)) == part for part in range(PASSES)]
+        # Words that many lines share: each of their lines first meets the earliest one only.
+        crowds = put(rare_words(classes).groupBy("word").agg(F.min("id").alias("leader"), F.count("*").alias("sharing"))
+                     .where(F.col("sharing") > CROWD).select("word", "leader"), "crowds")
+        crowded = reduce(DataFrame.union, [
+            put(rare_words(classes).where(part).join(crowds.where(part), "word"), "crowded-words") for part in parts])
+        leaders = crowded.where("id = leader")
+        matched = _verified(crowded.alias("a").join(leaders.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
+                            .select(*pair), classes, keyed, similarity, put)
+
+        # What is left meets every earlier line that shares a rare word and is of a possible length: a line meets
+        # the length classes from its shortest to its longest possible partner, given the word's place.
         def length_class(length: Column) -> Column:
-            return F.floor(F.log(length) / (-2 * log(similarity)))
+            return F.floor(F.log(length) / (-2 * log(similarity))).cast("int")
 
-        crowded = F.col("sharing") > CROWD
+        shortest = F.col("n") * similarity
         longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
-        reached = F.when(~crowded, F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(
-            length_class(F.col("n") * similarity - 1e-6),
-            length_class(F.greatest(longest, F.col("n") * similarity) + 1e-6)))
+        reached = F.sequence(length_class(shortest - 1e-6), length_class(F.greatest(longest, shortest) + 1e-6))
+        left = classes.join(matched, "id", "left_anti")
         rest = []
-        for words in shared:
-            several = words.where("sharing > 2")
-            others = several.select("word", *entry, F.explode(reached).alias("class"))
-            left = (several.where("id > leader").join(matched, "id", "left_anti")
-                    .select("word", *entry, F.when(crowded, length_class(F.col("n"))).otherwise(0).alias("class")))
-            rest.append(put(left.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
-                                                 & (F.col("a.class") == F.col("b.class")) & possible)
+        for part in parts:
+            seeking = rare_words(left).where(part).select(*entry, F.explode(reached).alias("class"))
+            others = rare_words(classes).where(part).select(*entry, length_class(F.col("n")).alias("class"))
+            rest.append(put(seeking.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                                    & (F.col("a.class") == F.col("b.class")) & possible)
                             .select(*pair), "line-pairs"))
         matched = (matched.union(_verified(reduce(DataFrame.union, rest), classes, keyed, similarity, put))
                    .withColumn("near", F.lit(True)))

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from caseaudit.llm import (
-    decontaminate, host_trust, line_dedup, quality_rules, secret_scan, simhash, toxicity, web_archive)
+    common, decontaminate, host_trust, line_dedup, quality_rules, secret_scan, simhash, toxicity, web_archive)
 
 SCHEMA = "doc_id BIGINT, text STRING, n INT, line INT, kinds STRING"
 WORDS = [f"w{n}x" for n in range(400)]
@@ -223,3 +223,28 @@ def test_repeated_lines_equal_brute_force(spark):
         expected[doc_id] = "\n".join(kept)
     frame = spark.createDataFrame(docs, "doc_id BIGINT, text STRING")
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame).collect()} == expected
+
+
+def test_lines_unlike_all_others_are_not_staged_word_by_word(spark, monkeypatch):
+    # Made-up lines: ten variants of one, and many that share single words but are not similar.
+    variants = [" ".join([*WORDS[:30], f"own{n}"]) for n in range(10)]
+    others = [" ".join(WORDS[40 + (n * k) % 331] for k in range(1, 21)) for n in range(1, 200)]
+    frame = spark.createDataFrame(list(enumerate(variants + others)), "doc_id BIGINT, text STRING")
+    staged, write = [], common._write
+
+    def counted(df, path):
+        table = write(df, path)
+        staged.append(table.count())
+        return table
+
+    monkeypatch.setattr(common, "_write", counted)
+    rows = {r.doc_id: r.removed_lines for r in line_dedup.without_repeated_lines(frame).collect()}
+    assert [rows[n] for n in range(10)] == [0] + [1] * 9
+    assert sum(staged) < 6 * len(rows)
+
+
+def test_large_families_of_variants_keep_the_first_line(spark, monkeypatch):
+    # Made-up variants of one line.
+    monkeypatch.setattr(line_dedup, "CROWD", 5)
+    frame = spark.createDataFrame([(n, " ".join([*WORDS[:30], f"own{n}"])) for n in range(20)], "doc_id BIGINT, text STRING")
+    assert [r.doc_id for r in line_dedup.without_repeated_lines(frame).where("removed_lines = 0").collect()] == [0]
