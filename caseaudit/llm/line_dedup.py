@@ -28,22 +28,29 @@ _GROUP_BITS = 18
 _LEVEL_BITS = 7
 # Lines that share a word first meet the earliest of them alone if they are more than this.
 CROWD = 500
+# Lines of more distinct words are told apart by 128 parity bits, others by 64.
+LONG = 64
 # The words are joined on in so many parts, one after the other, which divides the disk that the join needs.
-PASSES = 4
+PASSES = 2
 _PLACE = ["doc", "version", "line"]
 
 
+def _level(count: Column) -> Column:
+    return F.floor(2 * F.log2(1 + count))
+
+
 def _rarity_levels(documents: DataFrame) -> Column:
-    """Per hashed group of words one byte, the higher the more frequent they are, as a constant."""
+    """Per hashed group of words a small number, the higher the more frequent they are, as a constant array."""
     half = _GROUP_BITS // 2
     group = F.shiftrightunsigned(F.xxhash64("word"), 64 - _GROUP_BITS).alias("id")
     counts = documents.select(F.explode(split_words("text")).alias("word")).groupBy(group).count()
-    level = F.least(F.lit((1 << _LEVEL_BITS) - 1), F.floor(3 * F.log2(1 + F.coalesce("count", F.lit(0)))))
+    level = F.least(F.lit((1 << (_LEVEL_BITS - 1)) - 1), _level(F.coalesce("count", F.lit(0))))
     every = documents.sparkSession.range(1 << _GROUP_BITS).join(counts, "id", "left")
     parts = (every.groupBy(F.shiftright("id", half).alias("part"))
              .agg(F.array_sort(F.collect_list(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("x")))).alias("all"))
              .select("part", F.array_join(F.col("all.x"), "").alias("levels")).collect())
-    return F.lit(bytes.fromhex("".join(r["levels"] for r in sorted(parts))))
+    levels = bytes.fromhex("".join(r["levels"] for r in sorted(parts)))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
 def _identity() -> tuple[Column, Column]:
@@ -52,33 +59,43 @@ def _identity() -> tuple[Column, Column]:
             F.xxhash64("text").alias("version"))
 
 
+def _split(text: Column) -> Column:
+    """Like ``split_words``, but texts whose only blanks are spaces are not searched for each of the others."""
+    return F.when(text.rlike(r"[\t\n\x0B\f\r]"), split_words(text)).otherwise(F.split(text, " "))
+
+
 def _hashes(line: Column) -> Column:
     """The distinct words of a line as hashes."""
-    hashes = F.transform(split_words(line), lambda word: F.xxhash64(word))
+    hashes = F.transform(_split(line), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _by_rarity(hashes: Column, levels: Column) -> Column:
-    """The hashes with their leading bits replaced by the word's level, rarest first."""
+def _by_rarity(line: Column, levels: Column) -> Column:
+    """The distinct words of a line, rarest first, as hashes whose leading bits are replaced by the word's level."""
     rest = 64 - _LEVEL_BITS
 
     def ranked(h: Column) -> Column:
-        at = F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int") + 1
-        level = F.ascii(F.substring(levels, at, F.lit(1)).cast("string")).cast("bigint")
-        return (F.shiftleft(level - (1 << (_LEVEL_BITS - 1)), rest)
+        level = F.get(levels, F.shiftrightunsigned(h, 64 - _GROUP_BITS).cast("int"))
+        # Never NULL, which lets the array be sorted as plain numbers.
+        return (F.shiftleft(F.coalesce(level, F.lit(0).cast("bigint")), rest)
                 .bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1))))
 
-    return F.sort_array(F.transform(hashes, ranked))
+    ids = F.transform(F.transform(_split(line), lambda word: F.xxhash64(word)), ranked)
+    return F.array_remove(F.array_distinct(F.sort_array(ids)), ranked(F.xxhash64(F.lit(""))))
 
 
-def _parity(ids: Column | str, half: int) -> Column:
-    """64 bits, each telling whether an odd number of the line's words fall on it; two halves share the words."""
-    mine = F.filter(ids, lambda x: x.bitwiseAND(F.lit(64)) == 64 * half)
+def _parity(ids: Column | str) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it."""
     one = F.lit(1).cast("bigint")
-    return F.aggregate(mine, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
+    return F.aggregate(ids, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
         F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _half(ids: Column | str) -> Column:
+    """About half of the words, the same in every line."""
+    return F.filter(ids, lambda x: x.bitwiseAND(F.lit(64)) == 64)
+
+
 def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
     """Common words that two lines of ``a`` and ``b`` words need."""
     return F.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
@@ -91,10 +108,15 @@ def _possible(similarity: float) -> Column:
     Parity bits differ in at most as many places as the lines have words that
     are not common.
     """
-    n, m = F.col("a.n"), F.col("b.n")
+    n, m = F.abs("a.n"), F.abs("b.n")
     needed = _overlap_needed(n, m, similarity)
-    differing = sum((F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high")), F.lit(0))
-    return ((F.col("a.id") > F.col("b.id")) & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
+    every, half = (F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")) for bits in ("every", "half"))
+    # The bits of the other half of the words are those of all without those of the half.
+    differing = (F.when((n > LONG) & (m > LONG), F.bit_count(half) + F.bit_count(every.bitwiseXOR(half)))
+                 .otherwise(F.bit_count(every)))
+    # One condition on both lines: one on ``a`` alone would make the join's sides differ.
+    earlier = F.when(F.col("a.id") > F.col("b.id"), F.col("a.n") > 0).otherwise(F.lit(False))
+    return (earlier & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
             & (differing <= n + m - 2 * needed)
             & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= needed))
 
@@ -133,47 +155,54 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
             hashed = put_briefly(
                 keyed.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
                 # A condition on the hashes would be moved before them and hash every word twice.
-                .where(F.btrim("text", F.lit(BLANKS)) != "").select(*_PLACE, _hashes(F.col("text")).alias("ids"))
-                .select(*_PLACE, _by_rarity(F.col("ids"), levels).alias("ids"))
+                .where(F.btrim("text", F.lit(BLANKS)) != "").select(*_PLACE, _by_rarity(F.col("text"), levels).alias("ids"))
                 .select(*_PLACE, F.struct(F.xxhash64("ids"), F.xxhash64(F.lit(1), "ids")).alias("key"), n.alias("n"),
-                        prefix.alias("prefix"), _parity("ids", 0).alias("low"), _parity("ids", 1).alias("high")),
+                        prefix.alias("prefix"), _parity("ids").alias("every"),
+                        F.when(n > LONG, _parity(_half("ids"))).otherwise(F.lit(0)).alias("half")),
                 "hashed-lines")
             lines = put(hashed.select(*_PLACE, "key"), "lines")
             # Lines with equal word sets are one class, represented by the earliest; ids follow the lines' order.
-            same = [F.first(c).alias(c) for c in ("n", "prefix", "low", "high")]
+            same = [F.first(c).alias(c) for c in ("n", "prefix", "every", "half")]
             classes = put(
                 hashed.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("lines"), *same)
                 .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "line-classes")
-        entry = ["word", "id", "n", "at", "low", "high"]
+        entry = ["id", "n", "every", "half"]
 
         def rare_words(of: DataFrame) -> DataFrame:
-            return of.select("id", "n", "low", "high", F.posexplode("prefix").alias("at", "word")).select(*entry)
+            return of.select(*entry, F.posexplode("prefix").alias("at", "word"))
 
-        parts = [F.pmod("word", F.lit(PASSES)) == part for part in range(PASSES)]
-        # Words that many lines share: each of their lines first meets the earliest one only.
-        crowds = put(rare_words(classes).groupBy("word").agg(F.min("id").alias("leader"), F.count("*").alias("sharing"))
+        # Words that many lines share: each of their lines first meets the earliest one only.  A word's level tells
+        # that it cannot be one of them if its whole group of words is rarer.
+        frequent = F.col("word") >= F.shiftleft(_level(F.lit(CROWD)), 64 - _LEVEL_BITS)
+        crowds = put(rare_words(classes).where(frequent).groupBy("word")
+                     .agg(F.min("id").alias("leader"), F.count("*").alias("sharing"))
                      .where(F.col("sharing") > CROWD).select("word", "leader"), "crowds")
-        crowded = reduce(DataFrame.union, [
-            put(rare_words(classes).where(part).join(crowds.where(part), "word"), "crowded-words") for part in parts])
+        crowded = put(rare_words(classes).where(frequent).join(crowds, "word"), "crowded-words")
         leaders = crowded.where("id = leader")
         matched = _verified(crowded.alias("a").join(leaders.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
                             .select(*pair), classes, keyed, similarity, put)
 
-        # What is left meets every earlier line that shares a rare word and is of a possible length: a line meets
-        # the length classes from its shortest to its longest possible partner, given the word's place.
+        # What is left meets every earlier line that shares a rare word and is of a possible length: the shorter line
+        # goes to its own length class and those up to its longest possible partner, given the word's place.
         def length_class(length: Column) -> Column:
             return F.floor(F.log(length) / (-2 * log(similarity))).cast("int")
 
-        shortest = F.col("n") * similarity
-        longest = (F.col("n") - F.col("at")) * ((1 + similarity) / similarity) - F.col("n")
-        reached = F.sequence(length_class(shortest - 1e-6), length_class(F.greatest(longest, shortest) + 1e-6))
-        left = classes.join(matched, "id", "left_anti")
+        size = F.abs("n")
+        longest = (size - F.col("at")) * ((1 + similarity) / similarity) - size
+        reached = F.sequence(length_class(size), length_class(F.greatest(longest, size) + 1e-6))
+
+        # Both sides of the join are the same rows, so that they are shuffled once; the sign of ``n`` marks the lines
+        # that have a match already.
+        settled = matched.withColumn("settled", F.lit(True))
+        marked = put(classes.join(settled, "id", "left").select(
+            "id", F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n")).alias("n"), "every", "half", "prefix"),
+            "marked-lines")
         rest = []
-        for part in parts:
-            seeking = rare_words(left).where(part).select(*entry, F.explode(reached).alias("class"))
-            others = rare_words(classes).where(part).select(*entry, length_class(F.col("n")).alias("class"))
-            rest.append(put(seeking.alias("a").join(others.alias("b"), (F.col("a.word") == F.col("b.word"))
-                                                    & (F.col("a.class") == F.col("b.class")) & possible)
+        for part in range(PASSES):
+            words = (rare_words(marked).where(F.pmod("word", F.lit(PASSES)) == part)
+                     .select("*", F.explode(reached).alias("class")))
+            rest.append(put(words.alias("a").join(words.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                                  & (F.col("a.class") == F.col("b.class")) & possible)
                             .select(*pair), "line-pairs"))
         matched = (matched.union(_verified(reduce(DataFrame.union, rest), classes, keyed, similarity, put))
                    .withColumn("near", F.lit(True)))

@@ -243,6 +243,30 @@ def test_lines_unlike_all_others_are_not_staged_word_by_word(spark, monkeypatch)
     assert sum(staged) < 6 * len(rows)
 
 
+def test_lines_are_shuffled_once_to_meet_each_other(spark, monkeypatch):
+    # Made-up lines: prefixes of one, of lengths around that from which more parity bits are used.
+    sizes = [line_dedup.LONG + n for n in (-9, 0, 1, 6, 40)]
+    frame = spark.createDataFrame([(n, " ".join(WORDS[:n])) for n in sizes], "doc_id BIGINT, text STRING")
+    plans, write = [], common._write
+
+    def noted(df, path):
+        plans.append((path, df._jdf.queryExecution().executedPlan().toString()))
+        return write(df, path)
+
+    monkeypatch.setattr(common, "_write", noted)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = line_dedup.without_repeated_lines(frame).orderBy("doc_id").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.removed_lines for r in rows] == [0, 1, 1, 1, 0]
+    assert sum("line-pairs" in path and "ReusedExchange" in plan for path, plan in plans) == line_dedup.PASSES
+
+
 def test_large_families_of_variants_keep_the_first_line(spark, monkeypatch):
     # Made-up variants of one line.
     monkeypatch.setattr(line_dedup, "CROWD", 5)
